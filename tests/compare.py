@@ -29,7 +29,8 @@ def _norm_col(s: pd.Series) -> pd.Series:
         return s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
     if pd.api.types.is_datetime64_any_dtype(s):
         return s.astype("datetime64[us]")
-    if s.dtype == object:
+    if s.dtype == object or pd.api.types.is_string_dtype(s):
+        s = s.astype(object).where(s.notna(), None)
         non_null = s.dropna()
         if len(non_null) and isinstance(non_null.iloc[0], decimal.Decimal):
             return s.map(lambda v: None if v is None else float(v)).astype("float64")

@@ -238,7 +238,7 @@ g AS (SELECT *, CASE WHEN lag(order_timestamp) OVER w IS NULL
 s AS (SELECT *, sum(nw) OVER (PARTITION BY customer_id ORDER BY order_timestamp
                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT customer_id, min(order_timestamp) AS session_start, max(order_timestamp) + INTERVAL 1 HOUR AS session_end,
-       arg_max(order_id, (epoch_us(order_timestamp), order_id)) AS order_id,
+       arg_max_null(order_id, (epoch_us(order_timestamp), order_id)) AS order_id,
        sum(quantity * unit_price) AS total_value, 'FRAUD_CHECK' AS validation_type,
        CASE WHEN sum(quantity * unit_price) >= 2000 THEN 'FAIL' ELSE 'PASS' END AS validation_result
 FROM s GROUP BY customer_id, sid
