@@ -14,3 +14,12 @@ on bounded Parquet tables and on Structured Streaming input. Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few pandas steps (vector scoring, model calls) run in Python workers.
+# Pickling this package's functions by value means executors need numpy,
+# pandas and pyarrow, but not this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
