@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.ranking import rank_within
-from tidewater.operators.windows import hop_mergeable, tumble
+from tidewater.operators.windows import hop, hop_mergeable, tumble
 from tidewater.sources.tables import read_table
 
 
@@ -26,8 +26,17 @@ def revenue_by_region(sales: DataFrame, size: str = "1 minute") -> DataFrame:
                       "avg_transaction_value", "total_units_sold")
 
 
-def category_revenue_windows(sales: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Revenue and count per category over sliding windows (not ranked)."""
+def category_revenue_windows(sales: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
+                             pre_aggregate: bool = True) -> DataFrame:
+    """Revenue and count per category over sliding windows (not ranked).
+
+    ``pre_aggregate`` sums per slide before fanning out to windows (batch);
+    streams use Spark's sliding window directly.
+    """
+    if not pre_aggregate:
+        out = hop(sales, "transaction_time", size, slide, ["product_category"],
+                  [F.sum("amount").alias("category_revenue"), F.count("*").alias("sales_count")])
+        return out.select("product_category", "window_start", "window_end", "category_revenue", "sales_count")
     out = hop_mergeable(
         sales, "transaction_time", size, slide, ["product_category"],
         partial=[F.sum("amount").alias("_rev"), F.count("*").alias("_n")],
@@ -56,13 +65,13 @@ def store_performance(sales: DataFrame, size: str = "5 minutes") -> DataFrame:
                          "avg_sale", "max_sale", "revenue_rank")
 
 
-def dashboard_metrics(sales: DataFrame) -> DataFrame:
+def dashboard_metrics(sales: DataFrame, pre_aggregate: bool = True) -> DataFrame:
     """Region revenue per minute and sliding category revenue as metric rows."""
     region = revenue_by_region(sales).select(
         F.lit("revenue_by_region").alias("metric_name"), F.lit("region").alias("dimension_key"),
         F.col("region").alias("dimension_value"), F.col("total_revenue").alias("metric_value"),
         F.col("transaction_count").alias("metric_count"), "window_start", "window_end")
-    category = category_revenue_windows(sales).select(
+    category = category_revenue_windows(sales, pre_aggregate=pre_aggregate).select(
         F.lit("top_categories").alias("metric_name"), F.lit("category").alias("dimension_key"),
         F.col("product_category").alias("dimension_value"), F.col("category_revenue").alias("metric_value"),
         F.col("sales_count").alias("metric_count"), "window_start", "window_end")
