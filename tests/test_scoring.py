@@ -36,8 +36,8 @@ def test_geofence_matches_brute_force(spark):
                                 ("d1", "T", "Plant B", "2025-11-01 00:02:00")],
                                "device_id string, sensor_type string, location string, reading_timestamp string") \
         .withColumn("reading_timestamp", F.col("reading_timestamp").cast("timestamp"))
-    got = {(r.record_type, r.record_id.split("-")[0]): r.outside_fence for r in scoring.geofence_check(pay, acc, rd).collect()}
-    assert got[("payment", "t1")] is False and got[("payment", "t2")] is True
-    assert ("payment", "t3") not in got and ("payment", "t4") not in got
-    assert sorted(v for k, v in got.items() if k[0] == "sensor_reading") == [False, True] or \
-        sum(1 for k in got if k[0] == "sensor_reading") == 1
+    out = scoring.geofence_check(pay, acc, rd).collect()
+    pays = {r.record_id: r.outside_fence for r in out if r.record_type == "payment"}
+    assert pays == {"t1": False, "t2": True}             # t1 redelivered counts once; t3, t4 not judged
+    sensors = sorted(r.outside_fence for r in out if r.record_type == "sensor_reading")
+    assert sensors == [False, False, True]               # usual site is Plant A
