@@ -44,7 +44,11 @@ def session_summaries(clicks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
 
 
 def session_funnel(clicks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    s = session_summaries(clicks, gap)
+    return session_funnel_rows(session_summaries(clicks, gap), gap)
+
+
+def session_funnel_rows(s: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Funnel columns of session summaries."""
     return s.select("session_id", "user_id", "session_start", "session_end",
                     (F.col("session_end") + F.expr(f"INTERVAL {gap}")).alias("window_end"),
                     "total_events", "unique_pages_viewed", "visited_home", "visited_product", "added_to_cart",

@@ -17,11 +17,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.time import epoch_us, micros, window_start_us
 from tidewater.operators.ranking import keep_last
-from tidewater.plans import apps, clickstream, fraud, iot, orders, sales
+from tidewater.operators.sessions import null_safe_join
+from tidewater.plans import apps, clickstream, customers, fraud, inventory, iot, orders, sales, services, tickets
 from tidewater.session import shared_folder
 from tidewater.sources.tables import SCHEMAS, read_table
-from tidewater.streaming.runner import (StagedJob, band, json_records, read_json_records, read_snapshot,
-                                        replay, run_until_idle, upsert_snapshot)
+from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records, read_json_records,
+                                        read_snapshot, replay, run_until_idle, upsert_snapshot)
 
 SENTINEL_TIME = "2100-01-01 00:00:00+00:00"
 
@@ -67,7 +68,7 @@ def fraud_finalizer(accounts: DataFrame, size: str = fraud.VELOCITY_WINDOW, with
 
 def start_fraud_alerts(spark: SparkSession, payments: DataFrame, accounts: DataFrame, folder: str) -> StagedJob:
     job = StagedJob(spark, folder, "transaction_time", "5 seconds", fraud_finalizer(accounts),
-                    writer=lambda df, path: json_records(df, "transaction_id").write.mode("overwrite").json(path))
+                    writer=lambda df, path, _: json_records(df, "transaction_id").write.mode("overwrite").json(path))
     return job
 
 
@@ -186,3 +187,179 @@ def run_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     run_until_idle(q)
     return read_snapshot(spark, f"{folder}/counts")
+
+
+# ---- service anomalies (staged: emit once both windows closed) -----------
+
+SERVICE_ALERT_SCHEMA = ("alert_id string, service_name string, endpoint string, anomaly_type string, severity string, "
+                        "current_value double, baseline_value double, deviation_score double, "
+                        "window_start timestamp, baseline_window_start timestamp, detected_at timestamp")
+
+
+def service_finalizer(current: str = "1 minute", baseline: str = services.BASELINE_SIZE):
+    cur_us, base_us = micros(current), micros(baseline)
+
+    def finalize(job: StagedJob, lo, hi):
+        rows = job.history(None if lo is None else lo - 2 * base_us - 5 * cur_us, hi)
+        alerts = services.anomaly_alerts(services.anomaly_detection(
+            services.current_metrics(rows, current), services.baseline_metrics(rows)))
+        final_at = F.greatest(epoch_us("window_start") + F.lit(cur_us),
+                              epoch_us("baseline_window_start") + F.lit(base_us))
+        return alerts.where(band(final_at, lo, hi))
+    return finalize
+
+
+def run_service_anomaly_job(spark: SparkSession, tables: str) -> DataFrame:
+    folder = shared_folder(spark, "service_anomaly_job")
+    job = StagedJob(spark, folder, "timestamp", "5 seconds", service_finalizer(),
+                    writer=lambda df, path, _: json_records(df, "alert_id").write.mode("overwrite").json(path))
+    stream = replay(spark, tables, "app_metrics").withWatermark("timestamp", "5 seconds")
+    run_until_idle(job.start(stream, "service_anomalies"))
+    job.flush()
+    return read_json_records(spark, job.output, SERVICE_ALERT_SCHEMA)
+
+
+# ---- clickstream: sessions close after the inactivity gap -----------------
+
+def _closed_sessions(job: StagedJob, lo, hi, gap: str = clickstream.SESSION_GAP) -> DataFrame:
+    """Session summaries of sessions whose gap expired in (lo, hi]. Only keys
+    active since lo - gap are re-sessionized."""
+    g = micros(gap)
+    keys = ["session_id", "user_id"]
+    active = job.history(None if lo is None else lo - g, hi).select(*keys).distinct().withColumn("_hit", F.lit(True))
+    rows = null_safe_join(job.history(None, hi), active, keys).drop("_hit")
+    s = clickstream.session_summaries(rows, gap)
+    return s.where(band(epoch_us("session_end") + F.lit(g), lo, hi))
+
+
+CART_ALERT_SCHEMA = ("alert_id string, user_id string, session_id string, session_start timestamp, "
+                     "products_in_cart bigint, minutes_abandoned bigint, alert_timestamp timestamp")
+
+
+def run_cart_abandonment_alert_job(spark: SparkSession, tables: str, as_of=clickstream.AS_OF) -> DataFrame:
+    folder = shared_folder(spark, "cart_abandonment_alert_job")
+    fin = lambda job, lo, hi: clickstream.abandonment_alerts(clickstream.abandoned_carts(_closed_sessions(job, lo, hi), as_of))
+    job = StagedJob(spark, folder, "event_timestamp", "10 seconds", fin,
+                    writer=lambda df, path, _: json_records(df, "alert_id").write.mode("overwrite").json(path))
+    stream = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
+    run_until_idle(job.start(stream, "cart_alerts"))
+    job.flush()
+    return read_json_records(spark, job.output, CART_ALERT_SCHEMA)
+
+
+def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Closed sessions are stored; the hourly rows of the hours they start in are upserted."""
+    folder = shared_folder(spark, "funnel_analytics_job")
+    closed_dir, table = f"{folder}/closed_sessions", f"{folder}/funnel"
+
+    def write(sessions: DataFrame, path: str, batch_id: int) -> None:
+        sessions.write.mode("overwrite").parquet(f"{closed_dir}/batch_id={batch_id}")
+        hours = sessions.select(F.date_trunc("hour", "session_start").alias("_h")).distinct()
+        closed = spark.read.parquet(closed_dir).drop("batch_id")
+        touched = closed.join(hours, F.date_trunc("hour", closed["session_start"]) == hours["_h"], "left_semi")
+        rows = clickstream.funnel_analytics(clickstream.funnel_metrics(clickstream.session_funnel_rows(touched)))
+        upsert_snapshot(spark, table, rows, ["metric_name", "window_start"], batch_id)
+
+    job = StagedJob(spark, folder, "event_timestamp", "10 seconds", _closed_sessions, writer=write)
+    stream = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
+    run_until_idle(job.start(stream, "funnel_analytics"))
+    job.flush()
+    return read_snapshot(spark, table)
+
+
+# ---- keyed tables kept current: inventory, reorders, equipment, customers --
+
+def run_inventory_dashboard_job(spark: SparkSession, tables: str, as_of=inventory.AS_OF) -> DataFrame:
+    products = read_table(spark, tables, "product_catalog")
+    keys = ["warehouse_id", "product_id"]
+    upd = lambda job, batch, _: inventory.inventory_dashboard(job.history_of(batch, keys), products, as_of)
+    job = KeyedUpsertJob(spark, shared_folder(spark, "inventory_dashboard_job"), "transaction_timestamp", keys, upd)
+    stream = replay(spark, tables, "inventory_moves").withWatermark("transaction_timestamp", "5 seconds")
+    run_until_idle(job.start(stream, "inventory_dashboard"))
+    return job.current()
+
+
+REORDER_ALERT_SCHEMA = ("alert_id string, warehouse_id string, warehouse_name string, product_id string, "
+                        "product_name string, current_stock bigint, min_stock_level int, recommended_quantity int, "
+                        "days_until_stockout double, priority string, created_at timestamp")
+
+
+def run_reorder_alert_job(spark: SparkSession, tables: str, as_of=inventory.AS_OF) -> DataFrame:
+    """Alerts are appended only when a pair's priority changes; returns each pair's latest alert
+    for pairs that still need a reorder."""
+    folder = shared_folder(spark, "reorder_alert_job")
+    products, warehouses = read_table(spark, tables, "product_catalog"), read_table(spark, tables, "warehouses")
+    keys = ["warehouse_id", "product_id"]
+
+    def upd(job: KeyedUpsertJob, batch: DataFrame, batch_id: int) -> DataFrame:
+        touched = batch.select(*keys).distinct()
+        recs = inventory.reorder_alerts(inventory.reorder_recommendations(
+            job.history_of(batch, keys), products, warehouses, as_of), as_of)
+        now = null_safe_join(touched, recs.select(*keys, "priority"), keys, "left")
+        try:
+            before = job.current().select(*keys, F.col("priority").alias("_old"))
+            now = null_safe_join(now, before, keys, "left")
+        except FileNotFoundError:
+            now = now.withColumn("_old", F.lit(None).cast("string"))
+        changed = now.where(F.col("priority").isNotNull() & ~F.col("priority").eqNullSafe(F.col("_old")))
+        alerts = null_safe_join(recs, changed.select(*keys), keys)
+        json_records(alerts, "alert_id").write.mode("overwrite").json(f"{folder}/alerts/batch_id={batch_id}")
+        return now.select(*keys, "priority")
+
+    job = KeyedUpsertJob(spark, folder, "transaction_timestamp", keys, upd)
+    stream = replay(spark, tables, "inventory_moves").withWatermark("transaction_timestamp", "5 seconds")
+    run_until_idle(job.start(stream, "reorder_alerts"))
+    log = spark.read.schema("key string, value string").json(f"{folder}/alerts")
+    alerts = log.select(F.from_json("value", REORDER_ALERT_SCHEMA, JSON_OPTIONS).alias("r"), "batch_id").select("r.*", "batch_id")
+    latest = keep_last(alerts, keys, [F.col("batch_id")]).drop("batch_id")
+    live = job.current().where(F.col("priority").isNotNull()).select(*keys)
+    return null_safe_join(latest, live, keys)
+
+
+def run_equipment_health_job(spark: SparkSession, tables: str) -> DataFrame:
+    devices, thresholds = read_table(spark, tables, "devices"), read_table(spark, tables, "sensor_thresholds")
+
+    def upd(job: KeyedUpsertJob, batch: DataFrame, _: int) -> DataFrame:
+        assets = batch.select("device_id").distinct().join(devices.select("device_id", "asset_id"), "device_id") \
+            .select("asset_id").distinct()
+        asset_devices = devices.join(assets, "asset_id", "left_semi").select("device_id")
+        r = job.history_of(asset_devices, ["device_id"])
+        health = iot.equipment_health(iot.sensor_statistics(r), devices, iot.sensor_violations(r, devices, thresholds))
+        return iot.equipment_status(health)
+
+    job = KeyedUpsertJob(spark, shared_folder(spark, "equipment_health_job"), "reading_timestamp", ["asset_id"], upd)
+    stream = replay(spark, tables, "sensor_readings").withWatermark("reading_timestamp", "5 seconds")
+    run_until_idle(job.start(stream, "equipment_health"))
+    return job.current()
+
+
+def run_customer_360_job(spark: SparkSession, tables: str, as_of=customers.AS_OF) -> DataFrame:
+    """Web, payment and ticket streams unioned into one activity stream; each batch
+    recomputes the 360 rows of the customers it touched."""
+    web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds") \
+        .select(F.lit("web").alias("_src"), F.col("user_id").alias("_cust"), F.col("event_timestamp").alias("_ts"),
+                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+    pay = replay(spark, tables, "payment_transactions").withWatermark("transaction_time", "10 seconds") \
+        .select(F.lit("pay").alias("_src"), F.col("user_id").alias("_cust"), F.col("transaction_time").alias("_ts"),
+                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+    tix = tickets.decode_support_tickets(replay(spark, tables, "topic_records")) \
+        .withWatermark("record_time", "10 seconds") \
+        .select(F.lit("ticket").alias("_src"), F.col("customer_id").alias("_cust"), F.col("record_time").alias("_ts"),
+                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+    ticket_schema = ("partition int, offset bigint, ticket_id string, customer_id string, category string, "
+                     "priority string, status string, created_timestamp timestamp, record_time timestamp")
+
+    def part(h: DataFrame, src: str, schema) -> DataFrame:
+        return h.where(F.col("_src") == src).select(F.from_json("_row", schema, JSON_OPTIONS).alias("r")).select("r.*")
+
+    def upd(job: KeyedUpsertJob, batch: DataFrame, _: int) -> DataFrame:
+        touched = batch.where(F.col("_cust").isNotNull()).select("_cust").distinct()
+        h = job.history().join(touched, "_cust", "left_semi")
+        w = customers.customer_web_activity(part(h, "web", SCHEMAS["web_events"]), as_of)
+        t = customers.customer_transaction_summary(part(h, "pay", SCHEMAS["payment_transactions"]))
+        s = tickets.customer_support_summary(part(h, "ticket", ticket_schema))
+        return customers.customer_360(w, t, s, as_of)
+
+    job = KeyedUpsertJob(spark, shared_folder(spark, "customer_360_job"), "_ts", ["customer_id"], upd)
+    run_until_idle(job.start(web.unionByName(pay).unionByName(tix), "customer_360"))
+    return job.current()

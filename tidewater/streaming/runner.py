@@ -33,16 +33,21 @@ def run_until_idle(query: StreamingQuery, timeout_s: int = 1800) -> None:
         raise query.exception()
 
 
+# Timestamps in records keep microseconds and an explicit UTC offset.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def json_records(df: DataFrame, key: str | None) -> DataFrame:
     """Rows as topic records: a key column and the row as JSON text."""
     k = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return df.select(k.alias("key"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+    value = F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
+    return df.select(k.alias("key"), value.alias("value"))
 
 
 def read_json_records(spark: SparkSession, folder: str, schema) -> DataFrame:
     """Rows back from a folder of JSON topic records."""
     raw = spark.read.schema("key string, value string").json(folder)
-    return raw.select(F.from_json("value", schema).alias("r")).select("r.*")
+    return raw.select(F.from_json("value", schema, JSON_OPTIONS).alias("r")).select("r.*")
 
 
 class StagedJob:
@@ -56,11 +61,11 @@ class StagedJob:
     """
 
     def __init__(self, spark: SparkSession, folder: str, event_time: str, delay: str, finalize: Finalizer,
-                 writer: Callable[[DataFrame, str], None] | None = None):
+                 writer: Callable[[DataFrame, str, int], None] | None = None):
         self.spark, self.folder, self.event_time = spark, folder.rstrip("/"), event_time
         self.delay_us = micros(delay)
         self.finalize = finalize
-        self.writer = writer or (lambda df, path: df.write.mode("overwrite").parquet(path))
+        self.writer = writer or (lambda df, path, batch_id: df.write.mode("overwrite").parquet(path))
         self.staging = f"{self.folder}/staging"
         self.output = f"{self.folder}/output"
         self.marks = f"{self.folder}/watermarks"
@@ -86,16 +91,20 @@ class StagedJob:
         return h.drop("_day", "_batch")
 
     # -- micro-batch ----------------------------------------------------------
+    def stage(self, batch: DataFrame, batch_id: int) -> None:
+        """Append a micro-batch to the staging table (overwriting the same batch on replay)."""
+        staged = batch.withColumn("_day", F.to_date(F.date_trunc("day", F.col(self.event_time))))
+        staged.write.mode("overwrite").partitionBy("_day").parquet(f"{self.staging}/_batch={batch_id}")
+
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.stage(batch, batch_id)
         ts = F.col(self.event_time)
-        staged = batch.withColumn("_day", F.to_date(F.date_trunc("day", ts)))
-        staged.write.mode("overwrite").partitionBy("_day").parquet(f"{self.staging}/_batch={batch_id}")
         prev = self._mark(batch_id - 1)
         top = batch.agg(F.max(F.unix_micros(ts)).alias("m")).first()["m"]
         wm = prev if top is None else max(prev or -(2 ** 62), int(top) - self.delay_us)
         self.spark.createDataFrame([(wm,)], "wm long").write.mode("overwrite").json(f"{self.marks}/batch_id={batch_id}")
         if wm is not None and (prev is None or wm > prev):
-            self.writer(self.finalize(self, prev, wm), f"{self.output}/batch_id={batch_id}")
+            self.writer(self.finalize(self, prev, wm), f"{self.output}/batch_id={batch_id}", batch_id)
 
     def start(self, stream: DataFrame, name: str, trigger: dict | None = None) -> StreamingQuery:
         w = stream.writeStream.queryName(name).foreachBatch(self.on_batch) \
@@ -106,7 +115,7 @@ class StagedJob:
         """Finalize the rest once a bounded input is exhausted."""
         last = self._latest_batch()
         prev = self._mark(last) if last is not None else None
-        self.writer(self.finalize(self, prev, None), f"{self.output}/batch_id=end")
+        self.writer(self.finalize(self, prev, None), f"{self.output}/batch_id=end", (last or 0) + 1)
 
     def _latest_batch(self) -> int | None:
         try:
@@ -164,3 +173,33 @@ def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     if v is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
     return spark.read.parquet(f"{folder}/v={v}")
+
+
+class KeyedUpsertJob(StagedJob):
+    """A streaming job that keeps a keyed table current.
+
+    Each micro-batch is staged; ``update(job, batch, batch_id)`` then
+    recomputes the rows of the keys the batch touched (reading only those
+    keys' staged history) and upserts them into the versioned table under
+    ``<folder>/table``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, event_time: str, keys: Sequence[str],
+                 update: Callable[["KeyedUpsertJob", DataFrame, int], DataFrame]):
+        super().__init__(spark, folder, event_time, "0 seconds", finalize=lambda *a: None)
+        self.keys, self.update = list(keys), update
+        self.table = f"{self.folder}/table"
+
+    def on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.stage(batch, batch_id)
+        changes = self.update(self, batch, batch_id)
+        if changes is not None:
+            upsert_snapshot(self.spark, self.table, changes, self.keys, batch_id)
+
+    def history_of(self, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Staged rows whose ``keys`` appear in ``keys_df`` (null equals null)."""
+        marked = keys_df.select(*keys).distinct().withColumn("_hit", F.lit(True))
+        return null_safe_join(self.history(), marked, list(keys), "inner").drop("_hit")
+
+    def current(self) -> DataFrame:
+        return read_snapshot(self.spark, self.table)
