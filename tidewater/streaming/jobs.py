@@ -18,7 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.time import epoch_us, micros, window_start_us
 from tidewater.operators.ranking import keep_last
 from tidewater.operators.sessions import null_safe_join
-from tidewater.plans import apps, clickstream, customers, fraud, inventory, iot, orders, sales, services, tickets
+from tidewater.plans import (apps, chat, clickstream, customers, fraud, inventory, iot, orders, profiles, sales,
+                             services, tickets)
 from tidewater.session import shared_folder
 from tidewater.sources.tables import SCHEMAS, read_table
 from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records, read_json_records,
@@ -363,3 +364,217 @@ def run_customer_360_job(spark: SparkSession, tables: str, as_of=customers.AS_OF
     job = KeyedUpsertJob(spark, shared_folder(spark, "customer_360_job"), "_ts", ["customer_id"], upd)
     run_until_idle(job.start(web.unionByName(pay).unionByName(tix), "customer_360"))
     return job.current()
+
+
+# ---- keyed windowed counts and changelog tables ---------------------------
+
+def _upsert_each_batch(spark: SparkSession, table: str, keys, prepare=None):
+    def body(batch: DataFrame, batch_id: int) -> None:
+        upsert_snapshot(spark, table, prepare(batch) if prepare else batch, keys, batch_id)
+    return body
+
+
+def run_anomalous_users_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Windowed click counts in update mode, upserted by (username, window_start)."""
+    folder = shared_folder(spark, "anomalous_users")
+    src = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
+    out = clickstream.anomalous_users(src)
+    q = out.writeStream.queryName("anomalous_users").outputMode("update") \
+        .foreachBatch(_upsert_each_batch(spark, f"{folder}/table", ["username", "window_start"])) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return read_snapshot(spark, f"{folder}/table")
+
+
+def _merge_latest(spark: SparkSession, table: str, keys, order):
+    """foreachBatch body: keep, per key, the newest of the stored row and the batch's rows."""
+    def body(batch: DataFrame, batch_id: int) -> None:
+        try:
+            cur = read_snapshot(spark, table).join(batch.select(*keys).distinct(), keys, "left_semi")
+            cand = cur.unionByName(batch)
+        except FileNotFoundError:
+            cand = batch
+        upsert_snapshot(spark, table, keep_last(cand, keys, order), keys, batch_id)
+    return body
+
+
+def run_profile_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The profile table kept by upserts; deletes are stored as tombstones (so an
+    older record arriving later cannot bring a profile back) and hidden when read."""
+    folder = shared_folder(spark, "profile_changelog")
+    versions = profiles.profile_versions(replay(spark, tables, "topic_records"))
+    order = [F.col("timestamp"), F.col("offset"), F.col("partition")]
+    q = versions.writeStream.queryName("profile_changelog") \
+        .foreachBatch(_merge_latest(spark, f"{folder}/table", ["user_id"], order)) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    cur = read_snapshot(spark, f"{folder}/table").where(~F.col("deleted"))
+    return cur.select("user_id", "region", F.col("timestamp").alias("updated_at"))
+
+
+def run_orders_materialized_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Current order states kept by upserts keyed by order_id (look up with orders.lookup_orders)."""
+    folder = shared_folder(spark, "orders_materialized")
+    rows = replay(spark, tables, "order_events").withWatermark("order_timestamp", "10 seconds") \
+        .select("order_id", "customer_id", F.col("order_status").alias("state"),
+                F.col("order_timestamp").alias("updated_at"))
+    q = rows.writeStream.queryName("orders_materialized") \
+        .foreachBatch(_merge_latest(spark, f"{folder}/table", ["order_id"], [F.col("updated_at"), F.col("state")])) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return read_snapshot(spark, f"{folder}/table")
+
+
+# ---- views by region: as-of region at view time, windows upserted when closed
+
+def run_views_by_region_job(spark: SparkSession, tables: str, size: str = "5 minutes",
+                            slide: str = "1 minute") -> DataFrame:
+    folder = shared_folder(spark, "views_by_region")
+    table = f"{folder}/table"
+    size_us = micros(size)
+    web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "5 seconds") \
+        .select(F.lit("view").alias("_src"), F.col("event_timestamp").alias("_ts"),
+                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+    prof = replay(spark, tables, "topic_records").where(F.col("topic") == profiles.PROFILE_TOPIC) \
+        .withWatermark("timestamp", "5 seconds") \
+        .select(F.lit("profile").alias("_src"), F.col("timestamp").alias("_ts"),
+                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+
+    def finalize(job: StagedJob, lo, hi):
+        views = job.history(None if lo is None else lo - size_us, hi).where(F.col("_src") == "view") \
+            .select(F.from_json("_row", SCHEMAS["web_events"], JSON_OPTIONS).alias("r")).select("r.*")
+        recs = job.history(None, hi).where(F.col("_src") == "profile") \
+            .select(F.from_json("_row", SCHEMAS["topic_records"], JSON_OPTIONS).alias("r")).select("r.*")
+        counts = profiles.views_by_region(profiles.page_views_with_region(views, recs), size, slide)
+        return counts.where(band(epoch_us("window_end"), lo, hi))
+
+    write = lambda df, path, batch_id: upsert_snapshot(spark, table, df, ["region", "window_start"], batch_id)
+    job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write)
+    run_until_idle(job.start(web.unionByName(prof), "views_by_region"))
+    job.flush()
+    return read_snapshot(spark, table)
+
+
+# ---- topic decoding with a quarantine -------------------------------------
+
+def run_decode_support_tickets_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Valid ticket records to a table, invalid ones (with their raw value) to a quarantine
+    table, and the invalid count per micro-batch to a metrics table."""
+    folder = shared_folder(spark, "decode_support_tickets")
+    src = replay(spark, tables, "topic_records")
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        tickets.decode_support_tickets(batch).write.mode("overwrite").parquet(f"{folder}/tickets/batch_id={batch_id}")
+        bad = tickets.ticket_quarantine(batch)
+        bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+        bad.agg(F.count("*").alias("invalid_records")).write.mode("overwrite") \
+            .json(f"{folder}/metrics/batch_id={batch_id}")
+        batch.unpersist()
+
+    q = src.writeStream.queryName("decode_tickets").foreachBatch(body) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return spark.read.parquet(f"{folder}/tickets").drop("batch_id")
+
+
+# ---- chat: requests, replies and response correlation ----------------------
+
+def run_prepare_queries_job(spark: SparkSession, tables: str) -> DataFrame:
+    folder = shared_folder(spark, "prepare_queries")
+    out = chat.prepare_queries(replay(spark, tables, "topic_records"))
+    q = out.writeStream.queryName("prepare_queries").format("parquet").option("path", f"{folder}/requests") \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return spark.read.schema(out.schema).parquet(f"{folder}/requests")
+
+
+def run_rule_reply_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Conversation log rows appended to a table and replies published as JSON keyed by query_id."""
+    folder = shared_folder(spark, "rule_reply")
+    req = chat.prepare_queries(replay(spark, tables, "topic_records"))
+    log = chat.rule_reply_rows(req)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{folder}/log/batch_id={batch_id}")
+        json_records(batch.select("query_id", F.col("bot_response").alias("response"), "bot_name", "timestamp"),
+                     "query_id").write.mode("overwrite").json(f"{folder}/replies/batch_id={batch_id}")
+        batch.unpersist()
+
+    q = log.writeStream.queryName("rule_reply").foreachBatch(body) \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return spark.read.parquet(f"{folder}/log").drop("batch_id")
+
+
+def run_correlate_responses_job(spark: SparkSession, tables: str, timeout: str = "300 seconds") -> DataFrame:
+    """Requests and responses from one topic stream; a request's outcome is final (answered
+    or timed out) once the watermark passes its record time plus the timeout."""
+    folder = shared_folder(spark, "correlate_responses")
+    t_us = micros(timeout)
+
+    def finalize(job: StagedJob, lo, hi):
+        recs = job.history(None if lo is None else lo - t_us, hi)
+        req = chat.prepare_queries(recs)
+        done = req.where(band(epoch_us("record_time") + F.lit(t_us), lo, hi))
+        return chat.correlate_responses(done, chat.responses(recs), timeout)
+
+    job = StagedJob(spark, folder, "timestamp", "5 seconds", finalize)
+    src = replay(spark, tables, "topic_records").where(F.col("topic").isin(chat.INPUT_TOPIC, chat.OUTPUT_TOPIC)) \
+        .withWatermark("timestamp", "5 seconds")
+    run_until_idle(job.start(src, "correlate_responses"))
+    job.flush()
+    return spark.read.parquet(job.output).drop("batch_id")
+
+
+# ---- order streams: interval joins and routing ------------------------------
+
+def _order_interval_job(spark, tables, name, status, within, select):
+    folder = shared_folder(spark, name)
+    o = replay(spark, tables, "order_events").where(F.col("order_status") == "CREATED") \
+        .withWatermark("order_timestamp", "10 seconds").alias("o")
+    s = replay(spark, tables, "order_events").where(F.col("order_status") == status) \
+        .withWatermark("order_timestamp", "10 seconds").alias("s")
+    w = F.expr(f"INTERVAL {within}")
+    cond = (F.col("o.order_id") == F.col("s.order_id")) & \
+        (F.col("s.order_timestamp") >= F.col("o.order_timestamp") - w) & \
+        (F.col("s.order_timestamp") <= F.col("o.order_timestamp") + w)
+    out = o.join(s, cond, "inner").select(*select)
+    q = out.writeStream.queryName(name).format("parquet").outputMode("append").option("path", f"{folder}/pairs") \
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    run_until_idle(q)
+    return spark.read.schema(out.schema).parquet(f"{folder}/pairs")
+
+
+def run_payment_interval_join_job(spark: SparkSession, tables: str) -> DataFrame:
+    return _order_interval_job(spark, tables, "payment_interval_join", "PAID", "5 minutes", [
+        F.col("o.order_id").alias("order_id"), (F.col("o.quantity") * F.col("o.unit_price")).alias("amount"),
+        F.col("o.order_timestamp").alias("created_at"), F.col("s.order_timestamp").alias("paid_at")])
+
+
+def run_shipment_interval_join_job(spark: SparkSession, tables: str) -> DataFrame:
+    return _order_interval_job(spark, tables, "shipment_interval_join", "SHIPPED", "1 hour", [
+        F.col("o.order_id").alias("order_id"), F.col("o.customer_id").alias("customer_id"),
+        F.col("o.order_timestamp").alias("created_at"), F.col("s.order_timestamp").alias("shipped_at")])
+
+
+def run_route_order_events_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Each branch written to its own folder (branch=<name>) of one routed table."""
+    folder = shared_folder(spark, "route_order_events")
+    out = orders.route_order_events(replay(spark, tables, "order_events"))
+    q = out.writeStream.queryName("route_order_events").format("parquet").partitionBy("branch") \
+        .option("path", f"{folder}/routed").option("checkpointLocation", f"{folder}/checkpoint") \
+        .trigger(availableNow=True).start()
+    run_until_idle(q)
+    return spark.read.schema(out.schema).parquet(f"{folder}/routed").select(*out.columns)
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows a finished query's stateful operators dropped as late, over its recent progress."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
+            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
+                      else getattr(op, "numRowsDroppedByWatermark", 0))
+    return total
