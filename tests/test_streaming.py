@@ -14,12 +14,22 @@ from tidewater.streaming.runner import StagedJob, read_json_records, read_snapsh
 
 @pytest.fixture(scope="module")
 def split_tables(spark, tmp_path_factory):
-    """sf0.01 payments and orders re-written as several files, in event-time order."""
+    """sf0.01 payments and orders re-written as four files, one per quarter of
+    event time, written one after another so the file source reads them in
+    event-time order."""
     src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     out = tmp_path_factory.mktemp("split")
     for name, ts in (("payment_transactions", "transaction_time"), ("order_events", "order_timestamp")):
-        df = read_table(spark, src, name)
-        df.repartitionByRange(4, ts).sortWithinPartitions(ts).write.parquet(str(out / f"{name}.parquet"))
+        df = read_table(spark, src, name).withColumn("_us", F.unix_micros(ts))
+        cuts = df.approxQuantile("_us", [0.25, 0.5, 0.75], 0.0)
+        bounds = [None, *cuts, None]
+        for lo, hi in zip(bounds, bounds[1:]):
+            part = df
+            if lo is not None:
+                part = part.where(F.col("_us") > lo)
+            if hi is not None:
+                part = part.where(F.col("_us") <= hi)
+            part.drop("_us").coalesce(1).write.mode("append").parquet(str(out / f"{name}.parquet"))
     for name in ("customer_accounts", "product_catalog"):
         read_table(spark, src, name).write.parquet(str(out / f"{name}.parquet"))
     return str(out)
