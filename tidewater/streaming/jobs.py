@@ -227,8 +227,10 @@ def _closed_sessions(job: StagedJob, lo, hi, gap: str = clickstream.SESSION_GAP)
     active since lo - gap are re-sessionized."""
     g = micros(gap)
     keys = ["session_id", "user_id"]
-    active = job.history(None if lo is None else lo - g, hi).select(*keys).distinct().withColumn("_hit", F.lit(True))
-    rows = null_safe_join(job.history(None, hi), active, keys).drop("_hit")
+    rows = job.history(None, hi)
+    if lo is not None:
+        active = job.history(lo - g, hi).select(*keys).distinct().withColumn("_hit", F.lit(True))
+        rows = null_safe_join(rows, active, keys).drop("_hit")
     s = clickstream.session_summaries(rows, gap)
     return s.where(band(epoch_us("session_end") + F.lit(g), lo, hi))
 

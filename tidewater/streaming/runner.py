@@ -93,7 +93,10 @@ class StagedJob:
     # -- micro-batch ----------------------------------------------------------
     def stage(self, batch: DataFrame, batch_id: int) -> None:
         """Append a micro-batch to the staging table (overwriting the same batch on replay)."""
+        # Range-partitioning by event time gives each task a contiguous slice of
+        # time, so a task writes few day folders and files stay time-clustered.
         staged = batch.withColumn("_day", F.to_date(F.date_trunc("day", F.col(self.event_time))))
+        staged = staged.repartitionByRange(self.spark.sparkContext.defaultParallelism, self.event_time)
         staged.write.mode("overwrite").partitionBy("_day").parquet(f"{self.staging}/_batch={batch_id}")
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
