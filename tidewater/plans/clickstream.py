@@ -7,11 +7,11 @@ A browsing session is a run of rows with the same session_id and user_id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_us, micros, utc_day, whole_units_between
-from tidewater.operators.chunks import with_context_chunks
+from tidewater.functions.time import utc_day, whole_units_between
+from tidewater.operators.sequence import consecutive_pairs
 from tidewater.operators.ranking import dedupe, top_n
 from tidewater.operators.sessions import assign_sessions
 from tidewater.operators.windows import hop, tumble
@@ -165,21 +165,19 @@ def top_news_per_industry(clicks: DataFrame, accounts: DataFrame, size: str = "1
         F.array_join(pages, "\n").alias("top_articles"))
 
 
-def view_then_cart(clicks: DataFrame, within: str = "10 minutes", chunk: str = "6 hours") -> DataFrame:
+def view_then_cart(clicks: DataFrame, within: str = "10 minutes") -> DataFrame:
     """A product page view immediately followed, in its session, by adding that product to the cart."""
     e = dedupe(clicks, ["event_id"]).select("session_id", "event_id", "page_type", "event_type", "product_id",
                                             "event_timestamp")
-    c = with_context_chunks(e, "event_timestamp", chunk, lookahead=within)
-    w = Window.partitionBy("session_id", "_c").orderBy("_t", "event_id")
-    nxt = lambda col: F.lead(col).over(w)
-    c = c.select("*", nxt("event_id").alias("cart_event_id"), nxt("event_type").alias("_nt"),
-                 nxt("product_id").alias("_np"), nxt("event_timestamp").alias("carted_at"))
-    hit = (F.col("_own") & (F.col("page_type") == "PRODUCT") & (F.col("event_type") == "PAGE_VIEW")
-           & (F.col("_nt") == "ADD_TO_CART") & F.col("product_id").isNotNull() & (F.col("_np") == F.col("product_id"))
-           & (epoch_us("carted_at") - F.col("_t") <= F.lit(micros(within))))
-    return c.where(hit).select("session_id", F.col("event_id").alias("view_event_id"), "cart_event_id", "product_id",
-                               F.col("event_timestamp").alias("viewed_at"), "carted_at",
-                               whole_units_between(F.col("event_timestamp"), F.col("carted_at"), "s").alias("seconds_between"))
+    first = (F.col("page_type") == "PRODUCT") & (F.col("event_type") == "PAGE_VIEW")
+    second = F.col("next_event_type") == "ADD_TO_CART"
+    p = consecutive_pairs(e, ["session_id"], "event_timestamp", "event_id", first, second, ["product_id"], within,
+                          ["event_id", "event_type", "product_id"])
+    return p.select("session_id", F.col("event_id").alias("view_event_id"), F.col("next_event_id").alias("cart_event_id"),
+                    "product_id", F.col("event_timestamp").alias("viewed_at"),
+                    F.col("next_event_timestamp").alias("carted_at"),
+                    whole_units_between(F.col("event_timestamp"), F.col("next_event_timestamp"), "s")
+                    .alias("seconds_between"))
 
 
 def drop_repeat_events(clicks: DataFrame) -> DataFrame:

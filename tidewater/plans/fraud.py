@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import window_start_us, from_us, micros
 from tidewater.operators.chunks import frame_window, with_context_chunks
+from tidewater.operators.frames import trailing_stats
 from tidewater.operators.ranking import dedupe
 from tidewater.operators.windows import tumble
 from tidewater.sources.tables import read_table
@@ -64,17 +65,11 @@ def rolling_transaction_features(payments: DataFrame, horizons: dict | None = No
     """Per payment, the user's trailing count, mean and sample deviation of
     amounts over each horizon; the trailing set is (t - h, t]."""
     horizons = horizons or {"1h": "1 hour", "24h": "24 hours"}
-    longest = max(horizons.values(), key=micros)
     p = distinct_payments(payments).where(F.col("user_id").isNotNull()) \
         .select("transaction_id", "user_id", "transaction_time", F.col("amount").cast("double").alias("_amt"))
-    c = with_context_chunks(p, "transaction_time", chunk, lookback=longest)
-    for name, h in horizons.items():
-        w = Window.partitionBy("user_id", "_c").orderBy("_t").rangeBetween(-(micros(h) - 1), 0)
-        c = c.withColumn(f"cnt_{name}", F.count("*").over(w)) \
-             .withColumn(f"mean_{name}", F.avg("_amt").over(w)) \
-             .withColumn(f"std_{name}", F.stddev_samp("_amt").over(w))
+    out = trailing_stats(p, ["user_id"], "transaction_time", "_amt", horizons, chunk)
     feats = [f"{k}_{n}" for n in horizons for k in ("cnt", "mean", "std")]
-    return c.where("_own").select("transaction_id", "user_id", "transaction_time", *feats)
+    return out.select("transaction_id", "user_id", "transaction_time", *feats)
 
 
 def score_payments(payments: DataFrame, accounts: DataFrame, size: str = VELOCITY_WINDOW,

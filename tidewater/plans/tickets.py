@@ -6,10 +6,10 @@ failing the job. Re-sent tickets are new records and appear once per record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_us, from_us, micros, whole_units_between
+from tidewater.operators.late import late_rows
 from tidewater.operators.windows import tumble
 from tidewater.sources.tables import read_table
 from tidewater.sources.topics import iso_timestamp, json_records, quarantine, string_field
@@ -44,31 +44,17 @@ def customer_support_summary(tickets: DataFrame, size: str = "1 day") -> DataFra
                       "last_ticket_date")
 
 
-def late_record_audit(tickets: DataFrame, delay: str = "5 seconds", chunk: str = "1 day") -> DataFrame:
-    """Ticket records that arrive behind their partition's event-time watermark.
+def late_record_audit(tickets: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Ticket records that arrive behind their topic partition's event-time watermark.
 
-    The watermark before a record is the greatest creation time among the
-    earlier records of its partition (arrival order: record time, then
-    offset) minus ``delay``. The running maximum is computed per (partition,
-    chunk of arrival time), with the maxima of earlier chunks carried in from
-    one row per chunk, so a busy partition is not sorted in a single task.
+    Arrival order is record time, then offset; the watermark before a record
+    is the greatest creation time of the partition's earlier records minus
+    ``delay``.
     """
     t = tickets.where(F.col("created_timestamp").isNotNull()).select(
         "partition", "offset", "ticket_id", "created_timestamp", "record_time")
-    b = micros(chunk)
-    t = t.withColumn("_c", F.floor(epoch_us("record_time") / F.lit(b)).cast("long")) \
-         .withColumn("_ct", epoch_us("created_timestamp"))
-    w = Window.partitionBy("partition", "_c").orderBy("record_time", "offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_in", F.max("_ct").over(w))
-    chunk_max = t.groupBy("partition", "_c").agg(F.max("_ct").alias("_m"))
-    wc = Window.partitionBy("partition").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.withColumn("_carry", F.max("_m").over(wc)).select("partition", "_c", "_carry")
-    t = t.join(carry, ["partition", "_c"], "left")
-    wm = F.greatest(F.col("_in"), F.col("_carry")) - F.lit(micros(delay))
-    t = t.withColumn("_wm", wm).where(F.col("_wm").isNotNull() & (F.col("_ct") < F.col("_wm")))
-    return t.select("partition", "offset", "ticket_id", "created_timestamp", from_us(F.col("_wm")).alias("watermark"),
-                    F.floor((F.col("_wm") - F.col("_ct")) / F.lit(1000)).cast("long").alias("lateness_ms"))
+    late = late_rows(t, ["partition"], ["record_time", "offset"], "created_timestamp", delay, chunk_by="record_time")
+    return late.select("partition", "offset", "ticket_id", "created_timestamp", "watermark", "lateness_ms")
 
 
 def run_decode_support_tickets(spark: SparkSession, tables: str) -> DataFrame:
