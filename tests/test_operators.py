@@ -88,3 +88,12 @@ def test_hop_mergeable_equals_hop(spark):
     pa = spark_pandas(a.select(*cols)).sort_values(cols[:2], na_position="first").reset_index(drop=True)
     pb = spark_pandas(b.select(*cols)).sort_values(cols[:2], na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(pa.astype(str), pb.astype(str))
+
+
+def test_apply_cdc(spark):
+    from tidewater.operators.changelog import apply_cdc
+    cur = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    ch = spark.createDataFrame([("a", 10, "U", 1), ("a", 11, "U", 2), ("b", None, "D", 1), ("d", 4, "I", 1),
+                                ("c", 30, "U", 1), ("c", None, "D", 2)], "k string, v int, op string, seq int")
+    out = apply_cdc(cur, ch, ["k"], "op", [F.col("seq")]).drop("seq")
+    assert sorted(tuple(r) for r in out.select("k", "v").collect()) == [("a", 11), ("d", 4)]

@@ -8,7 +8,7 @@ same merchant for the same amount within two minutes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import window_start_us, from_us, micros
@@ -76,10 +76,11 @@ def score_payments(payments: DataFrame, accounts: DataFrame, size: str = VELOCIT
                    within: str = DUPLICATE_WITHIN) -> DataFrame:
     """Distinct payments with velocity, duplicate count and account risk attached."""
     p = distinct_payments(payments).select("transaction_id", "user_id", "merchant_id", "amount", "transaction_time")
-    ws = window_start_us("transaction_time", size)
-    p = p.withColumn("_ws", ws).withColumn(
-        "velocity", F.when(F.col("user_id").isNotNull(),
-                           F.count("*").over(Window.partitionBy("user_id", "_ws")))).drop("_ws")
+    # Velocity as a grouped count joined back: partial counts before the
+    # shuffle, and a burst of one user is split by the skew-aware join.
+    p = p.withColumn("_ws", window_start_us("transaction_time", size))
+    counts = p.where(F.col("user_id").isNotNull()).groupBy("user_id", "_ws").agg(F.count("*").alias("velocity"))
+    p = p.join(counts, ["user_id", "_ws"], "left").drop("_ws")
     p = _with_duplicate_count(p, within)
     risk = accounts.select(F.col("customer_id").alias("user_id"), F.col("risk_score"))
     return p.join(risk, "user_id", "left")
