@@ -43,6 +43,26 @@ def session_summaries(clicks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         F.count_distinct(F.when(et == "ADD_TO_CART", F.col("product_id"))).alias("products_in_cart"))
 
 
+def streaming_session_summaries(clicks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """``session_summaries`` for streams: Spark's session window keeps open
+    sessions in state and emits each one (append mode) when the watermark
+    passes its last event plus the gap. Distinct counts use sets, which
+    streaming aggregation supports."""
+    pt, et = F.col("page_type"), F.col("event_type")
+    s = clicks.groupBy("session_id", "user_id", F.session_window("event_timestamp", gap).alias("_s")).agg(
+        F.min("event_timestamp").alias("session_start"),
+        F.max("event_timestamp").alias("session_end"),
+        F.count("*").alias("total_events"),
+        F.size(F.collect_set("page_url")).cast("bigint").alias("unique_pages_viewed"),
+        _flag(pt == "HOME").alias("visited_home"),
+        _flag(pt == "PRODUCT").alias("visited_product"),
+        _flag(et == "ADD_TO_CART").alias("added_to_cart"),
+        _flag(pt == "CHECKOUT").alias("started_checkout"),
+        _flag(et == "PURCHASE").alias("completed_purchase"),
+        F.size(F.collect_set(F.when(et == "ADD_TO_CART", F.col("product_id")))).cast("bigint").alias("products_in_cart"))
+    return s.drop("_s")
+
+
 def session_funnel(clicks: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return session_funnel_rows(session_summaries(clicks, gap), gap)
 

@@ -220,53 +220,60 @@ def run_service_anomaly_job(spark: SparkSession, tables: str) -> DataFrame:
     return read_json_records(spark, job.output, SERVICE_ALERT_SCHEMA)
 
 
-# ---- clickstream: sessions close after the inactivity gap -----------------
-
-def _closed_sessions(job: StagedJob, lo, hi, gap: str = clickstream.SESSION_GAP) -> DataFrame:
-    """Session summaries of sessions whose gap expired in (lo, hi]. Only keys
-    active since lo - gap are re-sessionized."""
-    g = micros(gap)
-    keys = ["session_id", "user_id"]
-    rows = job.history(None, hi)
-    if lo is not None:
-        active = job.history(lo - g, hi).select(*keys).distinct().withColumn("_hit", F.lit(True))
-        rows = null_safe_join(rows, active, keys).drop("_hit")
-    s = clickstream.session_summaries(rows, gap)
-    return s.where(band(epoch_us("session_end") + F.lit(g), lo, hi))
-
+# ---- clickstream: sessions close after the inactivity gap (session windows) -
 
 CART_ALERT_SCHEMA = ("alert_id string, user_id string, session_id string, session_start timestamp, "
                      "products_in_cart bigint, minutes_abandoned bigint, alert_timestamp timestamp")
 
 
+def _closed_session_stream(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """Browsing sessions emitted by Spark's session window once their gap has expired."""
+    side = _sentinel_source(spark, f"{folder}/sentinel", "web_events")
+    src = replay(spark, tables, "web_events").unionByName(side).withWatermark("event_timestamp", "10 seconds")
+    return clickstream.streaming_session_summaries(src, clickstream.SESSION_GAP)
+
+
 def run_cart_abandonment_alert_job(spark: SparkSession, tables: str, as_of=clickstream.AS_OF) -> DataFrame:
+    """One alert per abandoned session, decided when the session closes."""
     folder = shared_folder(spark, "cart_abandonment_alert_job")
-    fin = lambda job, lo, hi: clickstream.abandonment_alerts(clickstream.abandoned_carts(_closed_sessions(job, lo, hi), as_of))
-    job = StagedJob(spark, folder, "event_timestamp", "10 seconds", fin,
-                    writer=lambda df, path, _: json_records(df, "alert_id").write.mode("overwrite").json(path))
-    stream = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
-    run_until_idle(job.start(stream, "cart_alerts"))
-    job.flush()
-    return read_json_records(spark, job.output, CART_ALERT_SCHEMA)
+    sessions = _closed_session_stream(spark, tables, folder)
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        alerts = clickstream.abandonment_alerts(clickstream.abandoned_carts(batch, as_of))
+        json_records(alerts, "alert_id").write.mode("overwrite").json(f"{folder}/alerts/batch_id={batch_id}")
+
+    def start():
+        return sessions.writeStream.queryName("cart_alerts").foreachBatch(body) \
+            .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    _drain_and_close(spark, start, f"{folder}/sentinel", "web_events", "event_timestamp")
+    return read_json_records(spark, f"{folder}/alerts", CART_ALERT_SCHEMA)
 
 
 def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Closed sessions are stored; the hourly rows of the hours they start in are upserted."""
+    """Closed sessions are stored by start hour; the hourly rows of the hours they
+    start in are recomputed from the stored sessions and upserted."""
     folder = shared_folder(spark, "funnel_analytics_job")
     closed_dir, table = f"{folder}/closed_sessions", f"{folder}/funnel"
+    sessions = _closed_session_stream(spark, tables, folder)
 
-    def write(sessions: DataFrame, path: str, batch_id: int) -> None:
-        sessions.write.mode("overwrite").parquet(f"{closed_dir}/batch_id={batch_id}")
-        hours = sessions.select(F.date_trunc("hour", "session_start").alias("_h")).distinct()
-        closed = spark.read.parquet(closed_dir).drop("batch_id")
-        touched = closed.join(hours, F.date_trunc("hour", closed["session_start"]) == hours["_h"], "left_semi")
-        rows = clickstream.funnel_analytics(clickstream.funnel_metrics(clickstream.session_funnel_rows(touched)))
+    def body(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("_day", F.to_date(F.date_trunc("day", "session_start"))).persist()
+        batch.write.mode("overwrite").partitionBy("_day").parquet(f"{closed_dir}/batch_id={batch_id}")
+        hours = batch.select(F.date_trunc("hour", "session_start").alias("_h"), "_day").distinct()
+        days = [r._day for r in hours.select("_day").distinct().collect()]
+        batch.unpersist()
+        if not days:
+            return
+        closed = spark.read.parquet(closed_dir).where(F.col("_day").isin(days))
+        closed = closed.join(hours, (F.date_trunc("hour", closed["session_start"]) == hours["_h"])
+                             & (closed["_day"] == hours["_day"]), "left_semi").drop("_day", "batch_id")
+        rows = clickstream.funnel_analytics(clickstream.funnel_metrics(clickstream.session_funnel_rows(closed)))
         upsert_snapshot(spark, table, rows, ["metric_name", "window_start"], batch_id)
 
-    job = StagedJob(spark, folder, "event_timestamp", "10 seconds", _closed_sessions, writer=write)
-    stream = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
-    run_until_idle(job.start(stream, "funnel_analytics"))
-    job.flush()
+    def start():
+        return sessions.writeStream.queryName("funnel_analytics").foreachBatch(body) \
+            .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    _drain_and_close(spark, start, f"{folder}/sentinel", "web_events", "event_timestamp")
     return read_snapshot(spark, table)
 
 

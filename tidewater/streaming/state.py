@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,21 +36,34 @@ def _summary(key, s) -> dict:
             "products_in_cart": len(json.loads(s["carted"]))}
 
 
-def _fold(s, row, t) -> dict:
-    if s is None:
-        s = {"start": t, "last": t, "events": 0, "home": 0, "product": 0, "cart": 0, "checkout": 0, "purchase": 0,
-             "pages": "[]", "carted": "[]"}
-    pages, carted = set(json.loads(s["pages"])), set(json.loads(s["carted"]))
-    if row.page_url is not None:
-        pages.add(row.page_url)
-    if row.event_type == "ADD_TO_CART" and row.product_id is not None:
-        carted.add(row.product_id)
-    return {"start": min(s["start"], t), "last": max(s["last"], t), "events": s["events"] + 1,
-            "home": s["home"] | int(row.page_type == "HOME"), "product": s["product"] | int(row.page_type == "PRODUCT"),
-            "cart": s["cart"] | int(row.event_type == "ADD_TO_CART"),
-            "checkout": s["checkout"] | int(row.page_type == "CHECKOUT"),
-            "purchase": s["purchase"] | int(row.event_type == "PURCHASE"),
-            "pages": json.dumps(sorted(pages)), "carted": json.dumps(sorted(carted))}
+def _segments(rows: pd.DataFrame, gap_us: int, open_last: int | None) -> pd.Series:
+    """Segment number per time-sorted row: a new segment after a gap over the limit.
+    Segment 0 continues the open session when the first row is within the gap."""
+    t = rows["t_us"].to_numpy()
+    brk = np.zeros(len(t), dtype=np.int64)
+    if len(t) > 1:
+        brk[1:] = (np.diff(t) > gap_us).astype(np.int64)
+    if open_last is not None and len(t) and t[0] - open_last > gap_us:
+        brk[0] = 1
+    return pd.Series(np.cumsum(brk), index=rows.index)
+
+
+def _segment_state(seg: pd.DataFrame, prior: dict | None) -> dict:
+    pages = set(seg["page_url"].dropna())
+    carted = set(seg.loc[seg["event_type"] == "ADD_TO_CART", "product_id"].dropna())
+    s = {"start": int(seg["t_us"].min()), "last": int(seg["t_us"].max()), "events": int(len(seg)),
+         "home": int((seg["page_type"] == "HOME").any()), "product": int((seg["page_type"] == "PRODUCT").any()),
+         "cart": int((seg["event_type"] == "ADD_TO_CART").any()),
+         "checkout": int((seg["page_type"] == "CHECKOUT").any()),
+         "purchase": int((seg["event_type"] == "PURCHASE").any())}
+    if prior is not None:
+        pages |= set(json.loads(prior["pages"]))
+        carted |= set(json.loads(prior["carted"]))
+        s = {"start": min(s["start"], prior["start"]), "last": max(s["last"], prior["last"]),
+             "events": s["events"] + prior["events"],
+             **{k: s[k] | prior[k] for k in ("home", "product", "cart", "checkout", "purchase")}}
+    s["pages"], s["carted"] = json.dumps(sorted(pages)), json.dumps(sorted(carted))
+    return s
 
 
 def close_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -72,11 +86,17 @@ def close_sessions(clicks: DataFrame, gap: str = "30 minutes") -> DataFrame:
             if len(rows):
                 t = pd.to_datetime(rows["event_timestamp"], utc=True)
                 rows = rows.assign(t_us=(t - EPOCH) // pd.Timedelta(microseconds=1)).sort_values("t_us")
-                for row in rows.itertuples(index=False):
-                    if s is not None and row.t_us - s["last"] > gap_us:
-                        out.append(_summary(key, s))
-                        s = None
-                    s = _fold(s, row, int(row.t_us))
+                seg = _segments(rows, gap_us, None if s is None else s["last"])
+                if s is not None and seg.iloc[0] > 0:
+                    out.append(_summary(key, s))
+                    s = None
+                groups = list(rows.groupby(seg, sort=True))
+                for i, (_, part) in enumerate(groups):
+                    merged = _segment_state(part, s if i == 0 else None)
+                    if i < len(groups) - 1:
+                        out.append(_summary(key, merged))
+                    else:
+                        s = merged
             if s is not None:
                 state.update(tuple(s[n] for n in names))
                 state.setTimeoutTimestamp(max((s["last"] + gap_us) // 1000, state.getCurrentWatermarkMs() + 1))
