@@ -60,3 +60,41 @@ def test_order_etl_upserts_are_idempotent(spark, split_tables, tmp_path):
     body(halves[1], 1)                                      # a replayed micro-batch
     got = read_snapshot(spark, f"{folder}/warehouse")
     assert_same(got, spark_pandas(orders.run_warehouse_orders(spark, split_tables)))
+
+
+from tidewater.plans import apps, chat, clickstream, customers, inventory, iot, profiles, sales, services, tickets
+
+# (streaming job, batch definition, columns whose value is the write time)
+JOB_PAIRS = [
+    (jobs.run_fraud_alert_job, fraud.run_fraud_alerts, ["detected_at"]),
+    (jobs.run_order_etl_job, orders.run_warehouse_orders, []),
+    (jobs.run_dashboard_metrics_job, sales.run_dashboard_metrics, ["updated_at"]),
+    (jobs.run_sensor_alert_job, iot.run_sensor_alerts, ["created_at"]),
+    (jobs.run_drop_repeat_events_job, clickstream.run_drop_repeat_events, []),
+    (jobs.run_word_count_job, apps.run_word_count, []),
+    (jobs.run_service_anomaly_job, services.run_anomaly_alerts, ["detected_at"]),
+    (jobs.run_cart_abandonment_alert_job, clickstream.run_abandonment_alerts, ["alert_timestamp"]),
+    (jobs.run_funnel_analytics_job, clickstream.run_funnel_analytics, []),
+    (jobs.run_inventory_dashboard_job, inventory.run_inventory_dashboard, ["last_updated"]),
+    (jobs.run_reorder_alert_job, inventory.run_reorder_alerts, ["created_at"]),
+    (jobs.run_equipment_health_job, iot.run_equipment_status, ["last_updated"]),
+    (jobs.run_customer_360_job, customers.run_customer_360, ["last_updated"]),
+    (jobs.run_anomalous_users_job, clickstream.run_anomalous_users, []),
+    (jobs.run_profile_changelog_job, profiles.run_profile_changelog_table, []),
+    (jobs.run_orders_materialized_job, orders.run_orders_materialized, []),
+    (jobs.run_views_by_region_job, profiles.run_views_by_region, []),
+    (jobs.run_decode_support_tickets_job, tickets.run_decode_support_tickets, []),
+    (jobs.run_prepare_queries_job, chat.run_prepare_queries, []),
+    (jobs.run_rule_reply_job, chat.run_rule_reply, []),
+    (jobs.run_correlate_responses_job, chat.run_correlate_responses, []),
+    (jobs.run_payment_interval_join_job, orders.run_payment_interval_join, []),
+    (jobs.run_shipment_interval_join_job, orders.run_shipment_interval_join, []),
+    (jobs.run_route_order_events_job, orders.run_route_order_events, []),
+]
+
+
+@pytest.mark.parametrize("job,batch,open_cols", JOB_PAIRS, ids=[p[0].__name__ for p in JOB_PAIRS])
+def test_streaming_job_equals_batch_on_odd_tables(spark, job, batch, open_cols):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    want = spark_pandas(batch(spark, tables))
+    assert_same(job(spark, tables), want[[c for c in want.columns if c not in open_cols]])
