@@ -258,7 +258,8 @@ def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_day", F.to_date(F.date_trunc("day", "session_start"))).persist()
-        batch.write.mode("overwrite").partitionBy("_day").parquet(f"{closed_dir}/batch_id={batch_id}")
+        batch.repartitionByRange(spark.sparkContext.defaultParallelism, "session_start") \
+            .write.mode("overwrite").partitionBy("_day").parquet(f"{closed_dir}/batch_id={batch_id}")
         hours = batch.select(F.date_trunc("hour", "session_start").alias("_h"), "_day").distinct()
         days = [r._day for r in hours.select("_day").distinct().collect()]
         batch.unpersist()
@@ -347,31 +348,29 @@ def run_customer_360_job(spark: SparkSession, tables: str, as_of=customers.AS_OF
     """Web, payment and ticket streams unioned into one activity stream; each batch
     recomputes the 360 rows of the customers it touched."""
     web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds") \
-        .select(F.lit("web").alias("_src"), F.col("user_id").alias("_cust"), F.col("event_timestamp").alias("_ts"),
-                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+        .withColumn("_src", F.lit("web")).withColumn("_cust", F.col("user_id")).withColumn("_ts", F.col("event_timestamp"))
     pay = replay(spark, tables, "payment_transactions").withWatermark("transaction_time", "10 seconds") \
-        .select(F.lit("pay").alias("_src"), F.col("user_id").alias("_cust"), F.col("transaction_time").alias("_ts"),
-                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+        .withColumn("_src", F.lit("pay")).withColumn("_cust", F.col("user_id")).withColumn("_ts", F.col("transaction_time"))
     tix = tickets.decode_support_tickets(replay(spark, tables, "topic_records")) \
         .withWatermark("record_time", "10 seconds") \
-        .select(F.lit("ticket").alias("_src"), F.col("customer_id").alias("_cust"), F.col("record_time").alias("_ts"),
-                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
-    ticket_schema = ("partition int, offset bigint, ticket_id string, customer_id string, category string, "
-                     "priority string, status string, created_timestamp timestamp, record_time timestamp")
+        .withColumn("_src", F.lit("ticket")).withColumn("_cust", F.col("customer_id")).withColumn("_ts", F.col("record_time"))
+    cols = {"web": SCHEMAS["web_events"].fieldNames(), "pay": SCHEMAS["payment_transactions"].fieldNames(),
+            "ticket": [c for c in tix.columns if not c.startswith("_")]}
 
-    def part(h: DataFrame, src: str, schema) -> DataFrame:
-        return h.where(F.col("_src") == src).select(F.from_json("_row", schema, JSON_OPTIONS).alias("r")).select("r.*")
+    def part(h: DataFrame, src: str) -> DataFrame:
+        return h.where(F.col("_src") == src).select(*cols[src])
 
     def upd(job: KeyedUpsertJob, batch: DataFrame, _: int) -> DataFrame:
         touched = batch.where(F.col("_cust").isNotNull()).select("_cust").distinct()
         h = job.history().join(touched, "_cust", "left_semi")
-        w = customers.customer_web_activity(part(h, "web", SCHEMAS["web_events"]), as_of)
-        t = customers.customer_transaction_summary(part(h, "pay", SCHEMAS["payment_transactions"]))
-        s = tickets.customer_support_summary(part(h, "ticket", ticket_schema))
+        w = customers.customer_web_activity(part(h, "web"), as_of)
+        t = customers.customer_transaction_summary(part(h, "pay"))
+        s = tickets.customer_support_summary(part(h, "ticket"))
         return customers.customer_360(w, t, s, as_of)
 
     job = KeyedUpsertJob(spark, shared_folder(spark, "customer_360_job"), "_ts", ["customer_id"], upd)
-    run_until_idle(job.start(web.unionByName(pay).unionByName(tix), "customer_360"))
+    stream = web.unionByName(pay, allowMissingColumns=True).unionByName(tix, allowMissingColumns=True)
+    run_until_idle(job.start(stream, "customer_360"))
     return job.current()
 
 
@@ -442,24 +441,20 @@ def run_views_by_region_job(spark: SparkSession, tables: str, size: str = "5 min
     table = f"{folder}/table"
     size_us = micros(size)
     web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "5 seconds") \
-        .select(F.lit("view").alias("_src"), F.col("event_timestamp").alias("_ts"),
-                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+        .withColumn("_src", F.lit("view")).withColumn("_ts", F.col("event_timestamp"))
     prof = replay(spark, tables, "topic_records").where(F.col("topic") == profiles.PROFILE_TOPIC) \
-        .withWatermark("timestamp", "5 seconds") \
-        .select(F.lit("profile").alias("_src"), F.col("timestamp").alias("_ts"),
-                F.to_json(F.struct("*"), JSON_OPTIONS).alias("_row"))
+        .withWatermark("timestamp", "5 seconds").withColumn("_src", F.lit("profile")).withColumn("_ts", F.col("timestamp"))
+    web_cols, rec_cols = SCHEMAS["web_events"].fieldNames(), SCHEMAS["topic_records"].fieldNames()
 
     def finalize(job: StagedJob, lo, hi):
-        views = job.history(None if lo is None else lo - size_us, hi).where(F.col("_src") == "view") \
-            .select(F.from_json("_row", SCHEMAS["web_events"], JSON_OPTIONS).alias("r")).select("r.*")
-        recs = job.history(None, hi).where(F.col("_src") == "profile") \
-            .select(F.from_json("_row", SCHEMAS["topic_records"], JSON_OPTIONS).alias("r")).select("r.*")
+        views = job.history(None if lo is None else lo - size_us, hi).where(F.col("_src") == "view").select(*web_cols)
+        recs = job.history(None, hi).where(F.col("_src") == "profile").select(*rec_cols)
         counts = profiles.views_by_region(profiles.page_views_with_region(views, recs), size, slide)
         return counts.where(band(epoch_us("window_end"), lo, hi))
 
     write = lambda df, path, batch_id: upsert_snapshot(spark, table, df, ["region", "window_start"], batch_id)
     job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write)
-    run_until_idle(job.start(web.unionByName(prof), "views_by_region"))
+    run_until_idle(job.start(web.unionByName(prof, allowMissingColumns=True), "views_by_region"))
     job.flush()
     return read_snapshot(spark, table)
 
