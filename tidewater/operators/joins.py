@@ -19,7 +19,7 @@ def asof_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_t
     ``versions`` holds (keys, version_ts, tiebreak, value_cols). Among versions
     with the same time the greatest ``tiebreak`` wins. The chosen version is a
     struct column ``out`` with ``value_cols`` (null when the key had no version
-    yet). Facts are never dropped.
+    yet, or is null). Facts are never dropped.
 
     Facts and versions meet per (key, chunk of time): a fact first looks for a
     version earlier in its own chunk, else takes the last version of the
@@ -29,7 +29,11 @@ def asof_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_t
     b = micros(chunk)
     vals = F.struct(*[F.col(c) for c in value_cols])
     order_tb = F.col(tiebreak) if tiebreak else F.lit(0)
-    v = versions.select(*keys, epoch_us(version_ts).alias("_t"), order_tb.alias("_tb"), vals.alias("_v"))
+    # a null key equals nothing, so versions without a full key can never be chosen
+    keyed = versions
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    v = keyed.select(*keys, epoch_us(version_ts).alias("_t"), order_tb.alias("_tb"), vals.alias("_v"))
     v = v.withColumn("_c", F.floor(F.col("_t") / F.lit(b)).cast("long"))
     f = facts.withColumn("_t", epoch_us(fact_ts)).withColumn("_c", F.floor(F.col("_t") / F.lit(b)).cast("long"))
     fact_cols = list(facts.columns)
