@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import window_start_us, from_us, micros
+from tidewater.functions.time import window_start_us
 from tidewater.operators.chunks import frame_window, with_context_chunks
 from tidewater.operators.frames import trailing_stats
 from tidewater.operators.ranking import dedupe
