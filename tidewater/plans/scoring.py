@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans import fraud
+from tidewater.session import shared_folder
 from tidewater.sources.tables import read_table
 
 FEATURES = ["amount_d", "cnt_1h", "mean_1h", "std_1h", "cnt_24h", "mean_24h", "std_24h"]
@@ -39,7 +40,7 @@ def train_fraud_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
     data = features.join(labels, "transaction_id", "left").fillna(0, subset=["label"])
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
-                            LogisticRegression(labelCol="label", featuresCol="features", maxIter=50,
+                            LogisticRegression(labelCol="label", featuresCol="features", maxIter=20,
                                                regParam=0.01)])
     return pipe.fit(data.where(~held_out(data)))
 
@@ -58,7 +59,10 @@ def rule_labels(payments: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def run_score_transactions(spark: SparkSession, tables: str) -> DataFrame:
     pay = read_table(spark, tables, "payment_transactions")
-    feats = payment_features(pay)
+    # Training and scoring both read the features: write them once to the
+    # shared checkpoint folder instead of recomputing the rolling windows.
+    shared_folder(spark)
+    feats = payment_features(pay).checkpoint()
     model = train_fraud_model(feats, rule_labels(pay, read_table(spark, tables, "customer_accounts")))
     return score_transactions(feats, model)
 
