@@ -98,3 +98,24 @@ def test_streaming_job_equals_batch_on_odd_tables(spark, job, batch, open_cols):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     want = spark_pandas(batch(spark, tables))
     assert_same(job(spark, tables), want[[c for c in want.columns if c not in open_cols]])
+
+
+def test_rows_dropped_by_watermark_are_counted(spark, tmp_path):
+    import datetime as dt
+    from tidewater.sources.tables import SCHEMAS
+    folder = tmp_path / "src"
+    base = dt.datetime(2025, 11, 1, 12, 0, tzinfo=dt.timezone.utc)
+    cols = SCHEMAS["app_metrics"]
+    first = [("m1", "svc", "/a", 10, 200, None, base + dt.timedelta(hours=2))]
+    late = [("m2", "svc", "/a", 20, 200, None, base)]                 # two hours behind the watermark
+    spark.createDataFrame(first, cols).coalesce(1).write.parquet(str(folder / "app_metrics.parquet"))
+    src = jobs.replay(spark, str(folder), "app_metrics", max_files_per_trigger=1).withWatermark("timestamp", "5 seconds")
+    agg = services.current_metrics(src)
+    q = agg.writeStream.format("noop").outputMode("append").option("checkpointLocation", str(tmp_path / "ck")) \
+        .trigger(availableNow=True).start()
+    run_until_idle(q)
+    spark.createDataFrame(late, cols).coalesce(1).write.mode("append").parquet(str(folder / "app_metrics.parquet"))
+    q = agg.writeStream.format("noop").outputMode("append").option("checkpointLocation", str(tmp_path / "ck")) \
+        .trigger(availableNow=True).start()
+    run_until_idle(q)
+    assert jobs.rows_dropped_by_watermark(q) == 1
