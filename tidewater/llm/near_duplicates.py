@@ -11,15 +11,19 @@ Three things keep the work in proportion to the input, whatever repeats:
 - A pair that agrees in at least ``t`` of ``k`` coordinates shares one of each
   document's ``k - t + 1`` rarest values, so only those are posted; values that
   many documents share are skipped unless a document has little else.
-- Posting lists are first linked to their smallest document alone. What remains are
-  pairs between groups that this didn't join, and only those are formed.
+- Each posting list's documents are first linked to its most central one alone, whose
+  values are the most common: of an original and its edited copies, the original. What
+  remains are pairs between groups that this didn't join, and only those are formed.
+- Each set also has a bitmap that says for 512 parts of all shingles whether it holds an odd
+  number of them. Two sets differ in at least as many shingles as their bitmaps in bits,
+  which rules out most pairs of a large group that fall short of the wanted similarity.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
@@ -34,6 +38,8 @@ POSTED, SHARED = 28, 10
 # 8-bit values in each of eight numbers. 27 or fewer of 56 agree once in 10 million.
 PACKED, PER_NUMBER, AGREE = 8, 7, 28
 
+PARTS = 512
+
 _draw = np.random.default_rng(7)
 FACTORS = _draw.integers(1, 1 << 63, PACKED * PER_NUMBER, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _draw.integers(1, 1 << 63, PACKED * PER_NUMBER, dtype=np.uint64)
@@ -65,11 +71,11 @@ def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
     return np.unique(out)
 
 
-def sketch(text: bytes | None, size: int) -> tuple[int, bytes | None, list[int] | None, list[int] | None]:
-    """Set size, a digest of the set, the posted values and the packed signature."""
+def sketch(text: bytes | None, size: int) -> tuple:
+    """Set size, a digest of the set, the posted values, the packed signature and the bitmap of odd parts."""
     h = shingle_hashes(text, size)
     if not len(h):
-        return 0, None, None, None
+        return 0, None, None, None, None
     least = np.full(len(FACTORS), np.iinfo(np.uint64).max, np.uint64)
     for part in range(0, len(h), 4096):  # bounded memory for very long texts
         values = h[part:part + 4096, None] * FACTORS + SHIFTS
@@ -77,10 +83,12 @@ def sketch(text: bytes | None, size: int) -> tuple[int, bytes | None, list[int]
     low = (least * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(56)).reshape(PACKED, PER_NUMBER)
     packed = (low << (np.arange(PER_NUMBER, dtype=np.uint64) * np.uint64(8))).sum(axis=1)
     digest = xxhash.xxh3_128_digest(h.tobytes())
-    return len(h), digest, (least[:POSTED] >> np.uint64(16)).astype(np.int64).tolist(), packed.astype(np.int64).tolist()
+    odd = np.bincount((h >> np.uint64(40)).astype(np.int64) % PARTS, minlength=PARTS) & 1
+    return (len(h), digest, (least[:POSTED] >> np.uint64(16)).astype(np.int64).tolist(), packed.astype(np.int64).tolist(),
+            np.packbits(odd.astype(np.uint8)).view(np.int64).tolist())
 
 
-def agreeing(a, b):
+def agreeing(a: Column, b: Column) -> Column:
     """How many packed coordinates of two signatures are equal, in integer arithmetic.
 
     A byte of ``x`` is zero where both agree. Adding 0x7F to its low seven bits
@@ -105,27 +113,26 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
     that share an id count as one document, linked to all that any of its texts
     resembles. A row with a null id joins no group: its component is null and it is kept.
     """
-    names = ["n_shingles", "digest", "posted", "packed"]
+    names = ["n_shingles", "digest", "posted", "packed", "odd"]
     sketches = stored(map_texts(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), ["doc_id"], "text",
         lambda texts: dict(zip(names, map(list, zip(*(sketch(t, shingle) for t in texts))))) if texts
         else {n: [] for n in names},
-        {"n_shingles": "bigint", "digest": "binary", "posted": "array<bigint>", "packed": "array<bigint>"}), "sketches")
+        {"n_shingles": "bigint", "digest": "binary", "posted": "array<bigint>", "packed": "array<bigint>",
+         "odd": "array<bigint>"}), "sketches")
     # One member stands for each class of equal sets.
     named = sketches.filter("doc_id is not null and digest is not null")
     classes = stored(named.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
     nodes = stored(named.join(classes, (named.digest == classes.digest) & (named.doc_id == classes.node))
-                   .select("node", "n_shingles", "posted", "packed").dropDuplicates(["node", "posted"]), "nodes")
+                   .select("node", "n_shingles", "posted", "packed", "odd").dropDuplicates(["node", "posted"]), "nodes")
     postings = stored(post(nodes), "postings")
     texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).cast("string").alias("text"))
 
-    # Each list's documents against its smallest one.
-    hubs = postings.groupBy("coordinate", "value").agg(F.min_by(F.struct("node", "packed", "n_shingles"), "node")
-                                                       .alias("hub"))
+    # Each list's documents against its most central one.
+    hubs = postings.groupBy("coordinate", "value").agg(F.max_by(
+        F.struct("node", "packed", "odd", "n_shingles"), F.struct("common", "node")).alias("hub"))
     first = (postings.join(hubs, ["coordinate", "value"])
-             .filter((F.col("node") > F.col("hub.node"))
-                     & close(F.col("packed"), F.col("hub.packed"), F.col("n_shingles"), F.col("hub.n_shingles"),
-                             similarity_pct))
+             .filter((F.col("node") != F.col("hub.node")) & close("", "hub.", similarity_pct))
              .select(F.col("hub.node").alias("a"), F.col("node").alias("b")).distinct())
     same = named.join(classes, "digest").filter("doc_id <> node").select(F.col("node").alias("a"),
                                                                          F.col("doc_id").alias("b"))
@@ -144,8 +151,7 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
     second = (x.join(y, ["coordinate", "value"])
               .filter((F.col("x.component") != F.col("y.component"))
                       & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-                      & close(F.col("x.packed"), F.col("y.packed"), F.col("x.n_shingles"), F.col("y.n_shingles"),
-                              similarity_pct))
+                      & close("x.", "y.", similarity_pct))
               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = links.union(confirmed(second, texts, similarity_pct, shingle)).union(same)
     groups = stored(components(links), "components")
@@ -159,20 +165,26 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
 
 def post(nodes: DataFrame) -> DataFrame:
     """Postings of each document under its rarest shared (coordinate, value) pairs."""
-    pairs = nodes.select("node", "n_shingles", "packed", F.posexplode("posted").alias("coordinate", "value"))
+    pairs = nodes.select("node", "n_shingles", "packed", "odd", F.posexplode("posted").alias("coordinate", "value"))
     counts = pairs.groupBy("coordinate", "value").count().filter("count > 1")
     # Values of a single document link nothing. They are its rarest, so they take the first places.
     rarest = W.partitionBy("node", "packed").orderBy("count", "coordinate", "value")
     shared = (pairs.join(counts, ["coordinate", "value"])
               .withColumn("place", F.row_number().over(rarest))
-              .withColumn("alone", POSTED - F.count("*").over(W.partitionBy("node", "packed"))))
+              .withColumn("alone", POSTED - F.count("*").over(W.partitionBy("node", "packed")))
+              .withColumn("common", F.sum("count").over(W.partitionBy("node", "packed"))))
     return (shared.filter(F.col("alone") + F.col("place") <= POSTED - SHARED + 1)
-            .select("coordinate", "value", "node", "n_shingles", "packed"))
+            .select("coordinate", "value", "node", "n_shingles", "packed", "odd", "common"))
 
 
-def close(a, b, size_a, size_b, similarity_pct: int):
-    """Whether set sizes and packed signatures allow the wanted similarity."""
-    return (100 * F.least(size_a, size_b) >= similarity_pct * F.greatest(size_a, size_b)) & (agreeing(a, b) >= AGREE)
+def close(a: str, b: str, similarity_pct: int) -> Column:
+    """Whether set sizes, bitmaps and packed signatures allow the wanted similarity."""
+    x, y = F.col(a + "n_shingles"), F.col(b + "n_shingles")
+    bits = sum(F.bit_count(F.col(a + "odd")[i].bitwiseXOR(F.col(b + "odd")[i])) for i in range(PARTS // 64))
+    # The sets share at most (x + y - apart) / 2 shingles and together have at least (x + y + apart) / 2.
+    apart = F.greatest(bits, F.abs(x - y))
+    return ((100 * (x + y - apart) >= similarity_pct * (x + y + apart))
+            & (agreeing(F.col(a + "packed"), F.col(b + "packed")) >= AGREE))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity_pct: int, shingle: int) -> DataFrame:
