@@ -39,6 +39,7 @@ def sequence_shares(labelled: DataFrame, languages: list[str], text_col: str = "
     """Log shares of byte triples per language, from all texts whose language is given.
 
     Each task sums its texts; what reaches the driver is one number per language and slot.
+    A language without texts is as good as ruled out.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")) \
         .filter(F.col("lang").isin(languages))
@@ -51,10 +52,14 @@ def sequence_shares(labelled: DataFrame, languages: list[str], text_col: str = "
         for lang, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * SLOTS, "slot": np.arange(SLOTS), "n": counts.astype(np.int64)})
 
-    table = np.full((len(languages), SLOTS), 0.5)
+    table = np.zeros((len(languages), SLOTS))
     for row in rows.mapInArrow(run, "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n")).collect():
         table[languages.index(row[0]), row[1]] += row[2]
-    return np.log(table / table.sum(axis=1, keepdims=True))
+    # Sequences that a language's texts lack get a part of their share over all languages.
+    overall = table.sum(axis=0) + 0.5
+    absent = table.sum(axis=1, keepdims=True) == 0
+    table += 200 * overall / overall.sum()
+    return np.where(absent & ~absent.all(), -50.0, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
 def shares(scores: Column) -> Column:
