@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from tidewater.llm.decontamination import CONTAMINATED, find_passages
 from tidewater.llm.language import identify_documents
@@ -32,9 +33,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that share an id one stays, chosen by a hash of the text.
+    """
     kept = only_ids(docs, link_duplicates(docs).filter("kept"))
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+    first = W.partitionBy("doc_id").orderBy(F.xxhash64("text"))
+    one = kept.filter("doc_id is not null").withColumn("__place", F.row_number().over(first)).filter("__place = 1")
+    return one.drop("__place").union(kept.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
