@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ def asof_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_t
         keyed = keyed.where(F.col(k).isNotNull())
     v = keyed.select(*keys, epoch_us(version_ts).alias("_t"), order_tb.alias("_tb"), vals.alias("_v"))
     v = v.withColumn("_c", F.floor(F.col("_t") / F.lit(b)).cast("long"))
-    f = facts.withColumn("_t", epoch_us(fact_ts)).withColumn("_c", F.floor(F.col("_t") / F.lit(b)).cast("long"))
+    full = reduce(lambda a, k: a & F.col(k).isNotNull(), keys, F.lit(True))
+    f = facts.where(full).withColumn("_t", epoch_us(fact_ts)).withColumn("_c", F.floor(F.col("_t") / F.lit(b)).cast("long"))
     fact_cols = list(facts.columns)
     # 1. Versions in the same chunk, at or before the fact (versions sort first
     #    on ties). Facts travel through the union with all their columns.
@@ -55,7 +57,9 @@ def asof_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], fact_t
     carry = cu.withColumn("_carry", F.last("_v", ignorenulls=True).over(wk)) \
         .where(F.col("_kind") == 0).select(*keys, "_c", "_carry")
     res = null_safe_join(in_chunk, carry, keys + ["_c"], "left")
-    return res.select(*fact_cols, F.coalesce("_in", "_carry").alias(out))
+    # Facts without a full key, which may be many, match nothing and need no sorting.
+    keyless = facts.where(~full).select(*fact_cols, F.lit(None).cast(v.schema["_v"].dataType).alias(out))
+    return res.select(*fact_cols, F.coalesce("_in", "_carry").alias(out)).union(keyless)
 
 
 def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str,

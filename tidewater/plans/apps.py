@@ -41,10 +41,13 @@ def word_count(records: DataFrame, tokenizer: str = "ascii") -> DataFrame:
 
 
 def sum_odd(records: DataFrame, topic_name: str = "numbers") -> DataFrame:
-    """Sum of odd integer values per record key (negatives included; junk skipped)."""
+    """Sum of odd integer values per record key (negatives included; junk skipped).
+
+    A sum that a BIGINT cannot hold is null, and so is a key whose numbers all exceed 38 digits.
+    """
     r = records.where((F.col("topic") == topic_name) & F.col("value").rlike(r"^-?[0-9]+$"))
     odd = F.substring(F.col("value"), -1, 1).isin("1", "3", "5", "7", "9")
-    return r.where(odd).groupBy("key").agg(F.sum(F.col("value").cast("bigint")).alias("sum"))
+    return r.where(odd).groupBy("key").agg(F.sum(F.col("value").try_cast("decimal(38,0)")).try_cast("bigint").alias("sum"))
 
 
 def run_word_count(spark: SparkSession, tables: str) -> DataFrame:

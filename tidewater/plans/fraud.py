@@ -108,6 +108,25 @@ def fraud_alerts(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     return classify_fraud(score_payments(payments, accounts))
 
 
+def rule_review(payments: DataFrame, accounts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How each fraud rule did against the confirmed outcomes of payments.
+
+    One row per rule that raised alerts, and one (``NONE``) for payments without an
+    alert, whose frauds are what the rules missed.
+    """
+    alerts = fraud_alerts(payments, accounts).select("transaction_id", "fraud_reason")
+    judged = (distinct_payments(payments).select("transaction_id", "amount")
+              .join(alerts, "transaction_id", "left")
+              .join(outcomes.select("transaction_id", "confirmed_fraud"), "transaction_id", "left"))
+    fraud, clear = F.col("confirmed_fraud"), ~F.col("confirmed_fraud")
+    out = judged.groupBy(F.coalesce("fraud_reason", F.lit("NONE")).alias("fraud_reason")).agg(
+        F.count("*").alias("payments"), F.count_if(fraud).alias("frauds"), F.count_if(clear).alias("cleared"),
+        F.count_if(fraud.isNull()).alias("undecided"),
+        F.coalesce(F.sum(F.when(fraud, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("fraud_amount"))
+    rate = F.col("frauds") / F.nullif(F.col("frauds") + F.col("cleared"), F.lit(0))
+    return out.select("fraud_reason", "payments", "frauds", "cleared", "undecided", rate.alias("fraud_rate"), "fraud_amount")
+
+
 # ---- folder runners -------------------------------------------------------
 
 def run_transaction_velocity(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,6 +150,11 @@ def run_fraud_alerts(spark: SparkSession, tables: str) -> DataFrame:
                         read_table(spark, tables, "customer_accounts"))
 
 
+def run_rule_review(spark: SparkSession, tables: str) -> DataFrame:
+    return rule_review(read_table(spark, tables, "payment_transactions"), read_table(spark, tables, "customer_accounts"),
+                       read_table(spark, tables, "payment_outcomes"))
+
+
 # ---- reference SQL (DuckDB), used by the tests ----------------------------
 
 TRANSACTION_VELOCITY_SQL = """

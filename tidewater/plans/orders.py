@@ -141,11 +141,6 @@ def route_order_events(orders: DataFrame, routes=ROUTES) -> DataFrame:
         "order_timestamp")
 
 
-def write_branches(routed: DataFrame, folder: str) -> None:
-    """Each branch to its own sub-folder (``branch=<name>``)."""
-    routed.write.mode("overwrite").partitionBy("branch").json(folder)
-
-
 def _read3(spark, tables):
     return (read_table(spark, tables, "order_events"), read_table(spark, tables, "customer_accounts"),
             read_table(spark, tables, "product_catalog"))

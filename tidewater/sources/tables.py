@@ -57,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("asset_id", S), ("reading_timestamp", TS)),
     "topic_records": _schema(
         ("topic", S), ("partition", I), ("offset", L), ("key", S), ("value", S), ("timestamp", TS)),
+    "payment_outcomes": _schema(("transaction_id", S), ("confirmed_fraud", T.BooleanType()), ("decided_at", TS)),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I)),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
 }
@@ -85,6 +86,13 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return reader.parquet(table_location(tables, name))
 
 
+def path_status(spark: SparkSession, path: str):
+    """File status of a path in any file system that Spark reaches; None if nothing is there."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(target) if files.exists(target) else None
+
+
 def stream_table(spark: SparkSession, tables: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table: every new Parquet file is new input.
@@ -96,6 +104,9 @@ def stream_table(spark: SparkSession, tables: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(loc):
+    status = path_status(spark, loc)
+    if status is None:
+        raise FileNotFoundError(loc)
+    if status.isDirectory():
         return reader.parquet(loc)
     return reader.option("pathGlobFilter", os.path.basename(loc)).parquet(os.path.dirname(loc))

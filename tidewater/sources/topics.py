@@ -17,9 +17,15 @@ def topic(records: DataFrame, name: str) -> DataFrame:
 
 
 def parsed(value: Column | str = "value") -> Column:
-    """VARIANT of a JSON text, null when the text is not valid JSON."""
+    """VARIANT of a JSON text, null when the text is not exactly one JSON value.
+
+    The parser alone ignores what follows a value. Placed in an array before a
+    known text, the value must be followed by that text at once.
+    """
     c = F.col(value) if isinstance(value, str) else value
-    return F.try_parse_json(c)
+    framed = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"end"]')))
+    alone = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def is_object(j: Column) -> Column:
@@ -45,6 +51,8 @@ def iso_timestamp(text: Column) -> Column:
 
 def json_records(records: DataFrame, name: str) -> DataFrame:
     """Records of one topic with their parsed value as ``_j`` and an ``_object`` flag."""
+    # An object may repeat a key; the last value counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     r = topic(records, name).withColumn("_j", parsed("value"))
     return r.withColumn("_object", is_object(F.col("_j")))
 

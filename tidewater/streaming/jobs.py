@@ -308,7 +308,7 @@ def run_reorder_alert_job(spark: SparkSession, tables: str, as_of=inventory.AS_O
             job.history_of(batch, keys), products, warehouses, as_of), as_of)
         now = null_safe_join(touched, recs.select(*keys, "priority"), keys, "left")
         try:
-            before = job.current().select(*keys, F.col("priority").alias("_old"))
+            before = job.current(batch_id).select(*keys, F.col("priority").alias("_old"))
             now = null_safe_join(now, before, keys, "left")
         except FileNotFoundError:
             now = now.withColumn("_old", F.lit(None).cast("string"))
@@ -453,7 +453,8 @@ def run_views_by_region_job(spark: SparkSession, tables: str, size: str = "5 min
         return counts.where(band(epoch_us("window_end"), lo, hi))
 
     write = lambda df, path, batch_id: upsert_snapshot(spark, table, df, ["region", "window_start"], batch_id)
-    job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write)
+    job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write, source="_src",
+                    sources=["view", "profile"])
     run_until_idle(job.start(web.unionByName(prof, allowMissingColumns=True), "views_by_region"))
     job.flush()
     return read_snapshot(spark, table)
@@ -524,7 +525,8 @@ def run_correlate_responses_job(spark: SparkSession, tables: str, timeout: str =
         done = req.where(band(epoch_us("record_time") + F.lit(t_us), lo, hi))
         return chat.correlate_responses(done, chat.responses(recs), timeout)
 
-    job = StagedJob(spark, folder, "timestamp", "5 seconds", finalize)
+    job = StagedJob(spark, folder, "timestamp", "5 seconds", finalize, source="topic",
+                    sources=[chat.INPUT_TOPIC, chat.OUTPUT_TOPIC])
     src = replay(spark, tables, "topic_records").where(F.col("topic").isin(chat.INPUT_TOPIC, chat.OUTPUT_TOPIC)) \
         .withWatermark("timestamp", "5 seconds")
     run_until_idle(job.start(src, "correlate_responses"))

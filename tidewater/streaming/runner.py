@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.time import micros
 from tidewater.operators.sessions import null_safe_join
-from tidewater.sources.tables import stream_table
+from tidewater.sources.tables import path_status, stream_table
 
 # Band finalizer: (job, lo_us, hi_us) -> rows whose results became final in
 # (lo_us, hi_us]; None means unbounded on that side. It reads its input with
@@ -23,8 +23,8 @@ def replay(spark: SparkSession, tables: str, name: str, max_files_per_trigger: i
     return stream_table(spark, tables, name, max_files_per_trigger)
 
 
-def run_until_idle(query: StreamingQuery, timeout_s: int = 1800) -> None:
-    """Wait for an ``availableNow`` query to drain its input and stop."""
+def run_until_idle(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input and stop, at most ``timeout_s`` seconds if given."""
     query.awaitTermination(timeout_s)
     if query.isActive:
         query.stop()
@@ -58,10 +58,16 @@ class StagedJob:
     each output row must become final in exactly one band, so it is written
     exactly once. ``flush`` finalizes everything left when a bounded input
     has been fully read.
+
+    A stream joined from several inputs names them: ``source`` is the column that
+    tells them apart and ``sources`` its values. The watermark then follows the
+    input that is furthest behind, and waits until each has sent a row.
     """
 
     def __init__(self, spark: SparkSession, folder: str, event_time: str, delay: str, finalize: Finalizer,
-                 writer: Callable[[DataFrame, str, int], None] | None = None):
+                 writer: Callable[[DataFrame, str, int], None] | None = None, source: str | None = None,
+                 sources: Sequence[str] = ("",)):
+        self.source, self.sources = source, list(sources)
         self.spark, self.folder, self.event_time = spark, folder.rstrip("/"), event_time
         self.delay_us = micros(delay)
         self.finalize = finalize
@@ -71,14 +77,19 @@ class StagedJob:
         self.marks = f"{self.folder}/watermarks"
 
     # -- state ----------------------------------------------------------------
-    def _mark(self, batch_id: int) -> int | None:
+    def _newest(self, batch_id: int) -> dict[str, int]:
+        """Newest event time of each input up to a micro-batch."""
+        while batch_id >= 0 and path_status(self.spark, f"{self.marks}/batch_id={batch_id}/_SUCCESS") is None:
+            batch_id -= 1
         if batch_id < 0:
+            return {}
+        marks = self.spark.read.schema("source string, newest long").json(f"{self.marks}/batch_id={batch_id}")
+        return {r["source"]: r["newest"] for r in marks.collect()}
+
+    def _watermark(self, newest: dict[str, int]) -> int | None:
+        if any(s not in newest for s in self.sources):
             return None
-        try:
-            row = self.spark.read.json(f"{self.marks}/batch_id={batch_id}").first()
-        except Exception:
-            return self._mark(batch_id - 1)
-        return None if row is None or row["wm"] is None else int(row["wm"])
+        return min(newest[s] for s in self.sources) - self.delay_us
 
     def history(self, lo_us: int | None = None, hi_us: int | None = None) -> DataFrame:
         """Staged rows with event time in [lo_us, hi_us]; whole days outside are pruned."""
@@ -102,10 +113,13 @@ class StagedJob:
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.stage(batch, batch_id)
         ts = F.col(self.event_time)
-        prev = self._mark(batch_id - 1)
-        top = batch.agg(F.max(F.unix_micros(ts)).alias("m")).first()["m"]
-        wm = prev if top is None else max(prev or -(2 ** 62), int(top) - self.delay_us)
-        self.spark.createDataFrame([(wm,)], "wm long").write.mode("overwrite").json(f"{self.marks}/batch_id={batch_id}")
+        before = self._newest(batch_id - 1)
+        tops = batch.groupBy((F.col(self.source) if self.source else F.lit("")).alias("source")) \
+            .agg(F.max(F.unix_micros(ts)).alias("newest")).where("newest is not null").collect()
+        newest = before | {r["source"]: max(r["newest"], before.get(r["source"], r["newest"])) for r in tops}
+        prev, wm = self._watermark(before), self._watermark(newest)
+        self.spark.createDataFrame(list(newest.items()), "source string, newest long").write.mode("overwrite") \
+            .json(f"{self.marks}/batch_id={batch_id}")
         if wm is not None and (prev is None or wm > prev):
             self.writer(self.finalize(self, prev, wm), f"{self.output}/batch_id={batch_id}", batch_id)
 
@@ -117,14 +131,14 @@ class StagedJob:
     def flush(self) -> None:
         """Finalize the rest once a bounded input is exhausted."""
         last = self._latest_batch()
-        prev = self._mark(last) if last is not None else None
+        prev = self._watermark(self._newest(last)) if last is not None else None
         self.writer(self.finalize(self, prev, None), f"{self.output}/batch_id=end", (last or 0) + 1)
 
     def _latest_batch(self) -> int | None:
-        try:
-            rows = self.spark.read.json(self.marks).select(F.max("batch_id").alias("b")).first()
-        except Exception:
+        if path_status(self.spark, self.marks) is None:
             return None
+        rows = self.spark.read.schema("source string, newest long, batch_id long").json(self.marks) \
+            .select(F.max("batch_id").alias("b")).first()
         return None if rows is None or rows["b"] is None else int(rows["b"])
 
 
@@ -161,18 +175,18 @@ def upsert_snapshot(spark: SparkSession, folder: str, changes: DataFrame, keys:
 
 def latest_snapshot_version(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
     """Newest committed version (one marker row per version under ``_versions``)."""
-    try:
-        marks = spark.read.schema("v long").json(f"{folder}/_versions")
-    except Exception:
+    if path_status(spark, f"{folder}/_versions") is None:
         return None
+    marks = spark.read.schema("v long").json(f"{folder}/_versions")
     if below is not None:
         marks = marks.where(F.col("v") < below)
     row = marks.agg(F.max("v").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
 
-def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    v = latest_snapshot_version(spark, folder)
+def read_snapshot(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame:
+    """The newest version of a snapshot, or the newest before version ``below``."""
+    v = latest_snapshot_version(spark, folder, below)
     if v is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
     return spark.read.parquet(f"{folder}/v={v}")
@@ -204,5 +218,6 @@ class KeyedUpsertJob(StagedJob):
         marked = keys_df.select(*keys).distinct().withColumn("_hit", F.lit(True))
         return null_safe_join(self.history(), marked, list(keys), "inner").drop("_hit")
 
-    def current(self) -> DataFrame:
-        return read_snapshot(self.spark, self.table)
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        """The table now, or as it was before a micro-batch, also if that one runs again."""
+        return read_snapshot(self.spark, self.table, before_batch)
