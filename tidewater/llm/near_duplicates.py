@@ -145,13 +145,17 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
     mixed = (sizes.groupBy("coordinate", "value")
              .agg(F.count("*").alias("groups"), F.max_by("component", F.struct("count", "component")).alias("largest"))
              .filter("groups > 1").drop("groups"))
-    open_lists = stored(placed.join(mixed, ["coordinate", "value"]), "open_lists")
+    # A pair that meets in several lists is formed in one: that of the least hash both are posted under.
+    entry = F.hash("coordinate", "value")
+    entries = postings.groupBy("node", "packed").agg(F.collect_set(entry).alias("entries"))
+    open_lists = stored(placed.join(mixed, ["coordinate", "value"]).join(entries, ["node", "packed"]), "open_lists")
     x = open_lists.filter("component <> largest").alias("x")
     y = open_lists.alias("y")
     second = (x.join(y, ["coordinate", "value"])
               .filter((F.col("x.component") != F.col("y.component"))
                       & ((F.col("y.component") == F.col("y.largest")) | (F.col("x.node") < F.col("y.node")))
-                      & close("x.", "y.", similarity_pct))
+                      & close("x.", "y.", similarity_pct)
+                      & (F.array_min(F.array_intersect("x.entries", "y.entries")) == entry))
               .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
     links = links.union(confirmed(second, texts, similarity_pct, shingle)).union(same)
     groups = stored(components(links), "components")
