@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["customer_accounts", "product_catalog", "warehouses", "devices", "sensor_thresholds",
           "payment_transactions", "web_events", "order_events", "app_metrics", "inventory_moves",
-          "sensor_readings", "topic_records", "embeddings", "documents"]
+          "sensor_readings", "topic_records", "embeddings", "documents", "position_reports", "help_chunks"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_us, micros
+from tidewater.operators.sessions import null_safe_join
 
 
 def with_context_chunks(df: DataFrame, ts: str, chunk: str, lookback: str = "0 s",
@@ -38,3 +39,22 @@ def frame_window(keys: Sequence[str], lookback: str, lookahead: str = "0 s"):
     """Range frame over ``_t`` for use with ``with_context_chunks`` output."""
     return (Window.partitionBy(*keys, "_c").orderBy("_t")
             .rangeBetween(-micros(lookback), micros(lookahead)))
+
+
+def with_neighbour(df: DataFrame, keys: Sequence[str], ts: str, value: Column, out: str, later: bool = False,
+                   chunk: str = "1 day") -> DataFrame:
+    """Add the last non-null ``value`` of a key's earlier rows, or the first of its later rows.
+
+    A key has one row per time, and ``value`` grows with time: a timestamp or a struct that
+    starts with one. Each chunk of a key's timeline is ordered on its own, and one row per
+    chunk carries the value over from the chunks beside it.
+    """
+    best, order = (F.min, F.desc) if later else (F.max, F.asc)
+    keys = list(keys)
+    d = (df.withColumn("_c", F.floor(epoch_us(ts) / F.lit(micros(chunk))).cast("long")).withColumn("_v", value))
+    passed = Window.partitionBy(*keys, "_c").orderBy(order(ts)).rowsBetween(Window.unboundedPreceding, -1)
+    chunks_passed = Window.partitionBy(*keys).orderBy(order("_c")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (d.groupBy(*keys, "_c").agg(best("_v").alias("_m"))
+               .withColumn("_carried", best("_m").over(chunks_passed)).drop("_m"))
+    d = null_safe_join(d.withColumn("_near", best("_v").over(passed)), carried, [*keys, "_c"])
+    return d.withColumn(out, F.coalesce("_near", "_carried")).drop("_c", "_v", "_near", "_carried")

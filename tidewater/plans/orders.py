@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import micros
+from tidewater.functions.time import epoch_us, micros, whole_units_between
 from tidewater.operators.joins import interval_join
 from tidewater.operators.ranking import keep_last
 from tidewater.operators.sessions import assign_sessions
@@ -130,6 +130,28 @@ def shipment_interval_join(orders: DataFrame, within: str = "1 hour") -> DataFra
 ROUTES = [("created", "CREATED"), ("paid", "PAID"), ("shipped", "SHIPPED"), ("cancelled", "CANCELLED")]
 
 
+def order_fulfilment(orders: DataFrame, as_of: str, pay_within: str = "5 minutes",
+                     ship_within: str = "1 hour") -> DataFrame:
+    """One row per order with the time of each step, and whether payment or shipment is late at ``as_of``.
+
+    A step's time is its earliest event. A cancelled order no longer waits, and an order
+    whose creation is unknown is never late. ``as_of`` is a time with its zone.
+    """
+    steps = {"created_at": "CREATED", "paid_at": "PAID", "shipped_at": "SHIPPED", "cancelled_at": "CANCELLED"}
+    first = orders.groupBy("order_id").agg(*[
+        F.min(F.when(F.upper("order_status") == status, F.col("order_timestamp"))).alias(name)
+        for name, status in steps.items()])
+
+    def late(done: str, within: str):
+        end = F.least(F.col(done), F.col("cancelled_at"), F.lit(as_of).cast("timestamp"))
+        return F.coalesce(epoch_us(end) - epoch_us("created_at") > micros(within), F.lit(False))
+
+    return first.select("order_id", *steps, whole_units_between("created_at", "paid_at", "second").alias("seconds_to_pay"),
+                        whole_units_between("created_at", "shipped_at", "second").alias("seconds_to_ship"),
+                        late("paid_at", pay_within).alias("payment_late"),
+                        late("shipped_at", ship_within).alias("shipment_late"))
+
+
 def route_order_events(orders: DataFrame, routes=ROUTES) -> DataFrame:
     """Label each row with the first branch whose status it has; unmatched rows go nowhere."""
     branch = None
@@ -178,6 +200,11 @@ def run_shipment_interval_join(spark: SparkSession, tables: str) -> DataFrame:
     return shipment_interval_join(read_table(spark, tables, "order_events"))
 
 
+def run_order_fulfilment(spark: SparkSession, tables: str) -> DataFrame:
+    """Fulfilment of all orders as it stood at the end of January 2026."""
+    return order_fulfilment(read_table(spark, tables, "order_events"), "2026-02-01 00:00:00 UTC")
+
+
 def run_route_order_events(spark: SparkSession, tables: str) -> DataFrame:
     return route_order_events(read_table(spark, tables, "order_events"))
 
@@ -258,3 +285,20 @@ SELECT CASE order_status WHEN 'CREATED' THEN 'created' WHEN 'PAID' THEN 'paid'
             WHEN 'SHIPPED' THEN 'shipped' WHEN 'CANCELLED' THEN 'cancelled' END AS branch, *
 FROM order_events WHERE order_status IN ('CREATED', 'PAID', 'SHIPPED', 'CANCELLED')
 """
+
+ORDER_FULFILMENT_SQL = """
+WITH o AS (
+  SELECT order_id,
+         min(order_timestamp) FILTER (upper(order_status) = 'CREATED') AS created_at,
+         min(order_timestamp) FILTER (upper(order_status) = 'PAID') AS paid_at,
+         min(order_timestamp) FILTER (upper(order_status) = 'SHIPPED') AS shipped_at,
+         min(order_timestamp) FILTER (upper(order_status) = 'CANCELLED') AS cancelled_at
+  FROM order_events GROUP BY order_id)
+SELECT *, CAST(floor((epoch_us(paid_at) - epoch_us(created_at)) / 1e6) AS BIGINT) AS seconds_to_pay,
+       CAST(floor((epoch_us(shipped_at) - epoch_us(created_at)) / 1e6) AS BIGINT) AS seconds_to_ship,
+       coalesce(least(paid_at, cancelled_at, TIMESTAMPTZ '2026-02-01 00:00:00+00') > created_at + INTERVAL 5 MINUTE,
+                false) AS payment_late,
+       coalesce(least(shipped_at, cancelled_at, TIMESTAMPTZ '2026-02-01 00:00:00+00') > created_at + INTERVAL 1 HOUR,
+                false) AS shipment_late
+FROM o
+"""

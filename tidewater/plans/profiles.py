@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.changelog import changelog_to_table
+from tidewater.operators.chunks import with_neighbour
 from tidewater.operators.joins import asof_join
 from tidewater.operators.windows import hop_mergeable
 from tidewater.sources.tables import read_table
@@ -36,6 +37,22 @@ def profile_changelog_table(records: DataFrame) -> DataFrame:
     return cur.select("user_id", "region", F.col("timestamp").alias("updated_at"))
 
 
+def profile_history(records: DataFrame) -> DataFrame:
+    """Every region that each user has had, with the period in which it was valid.
+
+    ``valid_from`` is included and ``valid_to`` excluded; it is null while the region lasts.
+    A deletion ends a period, and updates that leave the region as it is don't.
+    """
+    latest = F.max_by(F.struct("region", "deleted"), F.struct("offset", "partition"))
+    v = profile_versions(records).groupBy("user_id", "timestamp").agg(latest.alias("_r")).select(
+        "user_id", "timestamp", "_r.region", "_r.deleted")
+    v = with_neighbour(v, ["user_id"], "timestamp", F.struct("timestamp", "region", "deleted"), "_before")
+    goes_on = (F.col("_before").isNotNull() & ~F.col("_before.deleted") & ~F.col("deleted")
+               & F.col("region").eqNullSafe(F.col("_before.region")))
+    changes = with_neighbour(v.where(~goes_on), ["user_id"], "timestamp", F.col("timestamp"), "valid_to", later=True)
+    return changes.where(~F.col("deleted")).select("user_id", "region", F.col("timestamp").alias("valid_from"), "valid_to")
+
+
 def profiles_per_region(profiles: DataFrame) -> DataFrame:
     """Current profiles per region as stored (null is a region of its own)."""
     return profiles.groupBy("region").agg(F.count("*").alias("profile_count"))
@@ -64,6 +81,10 @@ def run_profile_changelog_table(spark: SparkSession, tables: str) -> DataFrame:
     return profile_changelog_table(read_table(spark, tables, "topic_records"))
 
 
+def run_profile_history(spark: SparkSession, tables: str) -> DataFrame:
+    return profile_history(read_table(spark, tables, "topic_records"))
+
+
 def run_profiles_per_region(spark: SparkSession, tables: str) -> DataFrame:
     return profiles_per_region(run_profile_changelog_table(spark, tables))
 
@@ -88,6 +109,19 @@ SELECT user_id, region, "timestamp" AS updated_at FROM (
   FROM ({_VERSIONS_SQL})) WHERE rn = 1 AND NOT deleted
 """
 
+PROFILE_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT * FROM ({_VERSIONS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY user_id, "timestamp" ORDER BY "offset" DESC, partition DESC) = 1),
+p AS (
+  SELECT *, lag(deleted) OVER w AS was_deleted, lag(region) OVER w AS old_region
+  FROM v WINDOW w AS (PARTITION BY user_id ORDER BY "timestamp")),
+c AS (
+  SELECT *, lead("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") AS valid_to
+  FROM p WHERE deleted OR coalesce(was_deleted, true) OR region IS DISTINCT FROM old_region)
+SELECT user_id, region, "timestamp" AS valid_from, valid_to FROM c WHERE NOT deleted
+"""
+
 PROFILES_PER_REGION_SQL = f"""
 SELECT region, count(*) AS profile_count FROM ({PROFILE_CHANGELOG_TABLE_SQL}) GROUP BY region
 """

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import epoch_seconds
+from tidewater.functions.time import epoch_seconds, tumble_start
+from tidewater.operators.sessions import assign_sessions, null_safe_join
 from tidewater.operators.windows import assign_windows, hop, tumble
 from tidewater.sources.tables import read_table
 
@@ -109,6 +110,38 @@ def run_current_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return current_metrics(read_table(spark, tables, "app_metrics"))
 
 
+def service_incidents(metrics: DataFrame, error_share: float = 0.05, quiet: str = "5 minutes") -> DataFrame:
+    """Incidents of each service: minutes with too many errors, joined while they are at most ``quiet`` apart.
+
+    Counts cover all of the service's requests from the first failing minute to the end of the
+    last. ``main_error`` is the most frequent first line of the errors' messages, ties by text.
+    Requests are counted per minute, endpoint and message first, so the later steps are small.
+    """
+    line = F.when(_is_error(), F.substring_index("error_message", "\n", 1))
+    counts = (metrics.groupBy("service_name", tumble_start("timestamp", "1 minute").alias("minute"), "endpoint",
+                              line.alias("line"))
+              .agg(F.count("*").alias("n"), F.count_if(_is_error()).alias("n_errors")))
+    minutes = counts.groupBy("service_name", "minute").agg(F.sum("n").alias("n"), F.sum("n_errors").alias("n_errors"))
+    failing = minutes.where(F.col("n_errors") > error_share * F.col("n")).select("service_name", "minute")
+    length = F.expr("interval 1 minute")
+    incidents = (assign_sessions(failing, ["service_name"], "minute", quiet, chunk="30 days", out="started_at")
+                 .groupBy("service_name", "started_at").agg(F.max("minute").alias("last")))
+    covered = incidents.select("service_name", "started_at", (F.col("last") + length).alias("ended_at"),
+                               F.explode(F.sequence("started_at", "last", length)).alias("minute"))
+    rows = null_safe_join(counts, covered, ["service_name", "minute"])
+    keys = ["service_name", "started_at", "ended_at"]
+    totals = rows.groupBy(*keys).agg(
+        F.count_distinct(F.when(F.col("n_errors") > 0, F.col("endpoint"))).alias("endpoints"),
+        F.sum("n").alias("requests"), F.sum("n_errors").alias("errors"))
+    main = (rows.where(F.col("line").isNotNull()).groupBy(*keys, "line").agg(F.sum("n_errors").alias("n"))
+            .groupBy(*keys).agg(F.min_by("line", F.struct(-F.col("n"), "line")).alias("main_error")))
+    return null_safe_join(totals, main, keys, "left")
+
+
+def run_service_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    return service_incidents(read_table(spark, tables, "app_metrics"))
+
+
 def run_baseline_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return baseline_metrics(read_table(spark, tables, "app_metrics"))
 
@@ -181,3 +214,29 @@ SELECT service_name || '-' || endpoint || '-' || (epoch_us(window_start) // 1000
        abs(response_time_zscore) AS deviation_score, window_start, baseline_window_start
 FROM t WHERE anomaly_type IS NOT NULL
 """
+
+SERVICE_INCIDENTS_SQL = """
+WITH m AS (
+  SELECT *, time_bucket(INTERVAL 1 MINUTE, "timestamp") AS minute, coalesce(status_code >= 500, false) AS failed
+  FROM app_metrics),
+f AS (
+  SELECT service_name, minute FROM m GROUP BY ALL HAVING count(*) FILTER (failed) * 20 > count(*)),
+g AS (
+  SELECT *, coalesce(minute - lag(minute) OVER w > INTERVAL 5 MINUTE, true) AS fresh
+  FROM f WINDOW w AS (PARTITION BY service_name ORDER BY minute)),
+i AS (
+  SELECT service_name, min(minute) AS started_at, max(minute) + INTERVAL 1 MINUTE AS ended_at
+  FROM (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY service_name ORDER BY minute) AS incident FROM g)
+  GROUP BY service_name, incident),
+r AS (
+  SELECT i.*, endpoint, failed, CASE WHEN failed THEN split_part(error_message, chr(10), 1) END AS line
+  FROM i JOIN m ON m.service_name = i.service_name AND "timestamp" >= started_at AND "timestamp" < ended_at),
+e AS (
+  SELECT service_name, started_at, line,
+         row_number() OVER (PARTITION BY service_name, started_at ORDER BY count(*) DESC, line) AS place
+  FROM r WHERE line IS NOT NULL GROUP BY service_name, started_at, line)
+SELECT r.service_name, r.started_at, r.ended_at, count(DISTINCT endpoint) FILTER (failed) AS endpoints,
+       count(*) AS requests, count(*) FILTER (failed) AS errors, any_value(e.line) AS main_error
+FROM r LEFT JOIN e ON e.service_name = r.service_name AND e.started_at = r.started_at AND place = 1
+GROUP BY ALL
+"""

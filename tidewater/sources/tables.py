@@ -58,6 +58,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "topic_records": _schema(
         ("topic", S), ("partition", I), ("offset", L), ("key", S), ("value", S), ("timestamp", TS)),
     "payment_outcomes": _schema(("transaction_id", S), ("confirmed_fraud", T.BooleanType()), ("decided_at", TS)),
+    "position_reports": _schema(
+        ("owner_id", S), ("report_type", S), ("transaction_id", S), ("latitude", D), ("longitude", D),
+        ("allowed_radius_km", D), ("reported_at", TS)),
+    "help_chunks": _schema(("document_id", S), ("chunk", S)),
     "embeddings": _schema(("vec_id", L), ("embedding", T.ArrayType(T.FloatType())), ("label", I)),
     "documents": _schema(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
 }
@@ -71,6 +75,7 @@ EVENT_TIME = {
     "inventory_moves": "transaction_timestamp",
     "sensor_readings": "reading_timestamp",
     "topic_records": "timestamp",
+    "position_reports": "reported_at",
 }
 
 
