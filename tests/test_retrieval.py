@@ -76,3 +76,34 @@ def test_approx_daily_visitors_within_five_percent(spark):
     for day, row in exact.iterrows():
         assert abs(got[day].visitors - row.v) <= 0.05 * row.v
         assert abs(got[day].sessions - row.s) <= 0.05 * row.s
+
+
+def test_a_documents_own_words_find_it_first(spark, tmp_path):
+    docs = [("d1", "return a parcel within thirty days"), ("d2", "the charger fits the plug and voltage"),
+            ("d3", "coupons end at midnight"), ("d4", None), ("d5", ""), ("d2", "a repeated id")]
+    index = retrieval.update_index(spark.createDataFrame(docs, "doc_id string, text string"), str(tmp_path))
+    queries = spark.createDataFrame([("q1", "thirty days parcel return"), ("q2", "voltage plug charger"), ("q3", None)],
+                                    "query_id string, query string")
+    found = {r.query_id: r for r in retrieval.search_queries(queries, index).collect()}
+    assert (found["q1"].document_id_1, found["q2"].document_id_1, found["q3"].document_id_1) == ("d1", "d2", None)
+    prompts = {r.query_id: r.prompt for r in retrieval.build_prompt(retrieval.search_queries(queries, index)).collect()}
+    assert prompts["q1"].index("Question: thirty days") < prompts["q1"].index("Content: return a parcel")
+    answers = {r.query_id: r.response for r in retrieval.answer_queries(queries, index).collect()}
+    assert answers["q2"] == "the charger fits the plug and voltage"
+
+
+def test_an_update_replaces_all_passages_of_a_document(spark, tmp_path):
+    first = spark.createDataFrame([(1, "a b c d e"), (2, "f g")], "doc_id long, text string")
+    retrieval.update_index(first, str(tmp_path), 0, chunk_words=2)
+    second = spark.createDataFrame([(1, "h i")], "doc_id long, text string")
+    for _ in range(2):  # the same update again changes nothing
+        index = retrieval.update_index(second, str(tmp_path), 1, chunk_words=2)
+        assert sorted((r.doc_id, r.chunk_index, r.chunk) for r in index.collect()) == [(1, 0, "h i"), (2, 0, "f g")]
+
+
+def test_every_query_gets_one_published_answer(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    asked = retrieval.prepare_queries(read_table(spark, tables, "topic_records")).select("query_id", "query").collect()
+    answers = retrieval.run_answers(spark, tables).collect()
+    assert sorted((r.query_id or "", r.query or "") for r in answers) == sorted((r.query_id or "", r.query or "") for r in asked)
+    assert any(r.document_id_1 for r in answers)

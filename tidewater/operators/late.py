@@ -12,7 +12,7 @@ from tidewater.operators.sessions import null_safe_join
 
 
 def late_rows(df: DataFrame, partition: Sequence[str], arrival: Sequence[str], event_ts: str,
-              delay: str, chunk_by: str | None = None, chunk: str = "1 day") -> DataFrame:
+              delay: str, chunk_by: str | None = None, chunk: str = "10 minutes") -> DataFrame:
     """Rows whose event time is behind the watermark when they arrive.
 
     Within each stream partition, rows are taken in ``arrival`` order; the
