@@ -29,16 +29,25 @@ def registered_sites(reports: DataFrame) -> DataFrame:
         F.col("_s.longitude").alias("site_longitude"))
 
 
+def measured_reports(reports: DataFrame) -> DataFrame:
+    """Position reports with their distance ``km`` from the owner's site and whether it is too far.
+
+    Reports without a position and those of owners without a site are left out.
+    """
+    distance = great_circle_km("latitude", "longitude", "site_latitude", "site_longitude")
+    return (reports.where("report_type = 'POSITION' and latitude is not null and longitude is not null")
+            .join(registered_sites(reports), "owner_id").withColumn("km", distance)
+            .select("owner_id", "transaction_id", "reported_at", "radius_km", "km",
+                    (F.col("km") > F.col("radius_km")).alias("outside")))
+
+
 def excursions(reports: DataFrame) -> DataFrame:
     """Unbroken series of reports from beyond the allowed radius of the owner's site.
 
     ``returned_at`` is the owner's next report from inside it, null when there is none. Owners
     without a site are left out. Reports of one owner with the same time count as one: the farthest.
     """
-    placed = reports.where("report_type = 'POSITION' and latitude is not null and longitude is not null").join(
-        registered_sites(reports), "owner_id")
-    distance = great_circle_km("latitude", "longitude", "site_latitude", "site_longitude")
-    r = placed.groupBy("owner_id", "reported_at", "radius_km").agg(F.max(distance).alias("km"))
+    r = measured_reports(reports).groupBy("owner_id", "reported_at", "radius_km").agg(F.max("km").alias("km"))
     # Reports of one excursion lie between the same two reports from inside.
     inside = F.when(F.col("km") <= F.col("radius_km"), F.col("reported_at"))
     r = with_neighbour(r, ["owner_id"], "reported_at", inside, "_inside_before")
@@ -49,6 +58,10 @@ def excursions(reports: DataFrame) -> DataFrame:
             .select("owner_id", "left_at", "returned_at", "reports", "max_distance_km"))
 
 
+def run_measured_reports(spark: SparkSession, tables: str) -> DataFrame:
+    return measured_reports(read_table(spark, tables, "position_reports"))
+
+
 def run_excursions(spark: SparkSession, tables: str) -> DataFrame:
     return excursions(read_table(spark, tables, "position_reports"))
 
