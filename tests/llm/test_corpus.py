@@ -7,9 +7,11 @@ import hashlib
 import os
 import random
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 import corpus_pipeline
@@ -209,6 +211,20 @@ def test_secret_forms_and_random_tokens(spark):
     assert drawn not in clean and clean.startswith("é Password: 'abc' [SECRET]\" secret=short [SECRET]")
 
 
+def test_random_tokens_of_all_lengths_pass_as_random(spark):
+    letters, r = ascii_uppercase + ascii_lowercase, random.Random(8)
+    encodings = {"hex": digits + "abcdef", "base32": ascii_uppercase + "234567", "upper": digits + ascii_uppercase,
+                 "lower": digits + ascii_lowercase, "letters and digits": letters + digits,
+                 "base64": letters + digits + "+/", "base64url": letters + digits + "-_"}
+    # Keys made up for the test: bare, padded and behind a name.
+    rows = [(name, n, form.format("".join(r.choices(chars, k=n)))) for name, chars in encodings.items()
+            for n in (20, 48, 400, 1000, 3000) for form in ("{}", "{}==", "name={}") for _ in range(16)]
+    p = spark.createDataFrame(rows, "name string, n int, token string").repartition(8).select(
+        "name", "n", secret_scan.p_random(F.col("token")).alias("p"))
+    rejected = {(x.name, x.n): x["count"] for x in p.filter("p <= 0.01").groupBy("name", "n").count().collect()}
+    assert max(rejected.values(), default=0) <= 6, rejected
+
+
 def test_languages_are_told_apart(spark):
     words = {"de": "der die und ist nicht ein schön", "en": "the and is not a with thing", "fr": "le la et est pas une être",
              "es": "el los y es no una año"}

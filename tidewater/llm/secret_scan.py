@@ -1,8 +1,8 @@
 """Secrets in texts: by their usual forms, and by tests of randomness.
 
 Keys and passwords are mostly drawn at random. Each long token of a text is read in
-the narrowest encoding that fits it (hexadecimal, base 32, letters and digits, base 64)
-and tested for what random draws show: characters used evenly, neither too few nor too many
+the narrowest encoding that fits it (hexadecimal, base 32, letters and digits, base 64 in
+either form) and tested for what random draws show: characters used evenly, neither too few nor too many
 changes between the lower and the upper half of the alphabet, and no correlation between neighbours.
 A token is cleared as ordinary text if the tests reject randomness. Over all tokens of a length
 class, the limit for clearing is set so that of the cleared ones only a small share is
@@ -31,7 +31,10 @@ ENCODINGS = {
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
-    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
+    "letters and digits": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+    "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    "any": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
 # Private-use characters that mark matches. A text's own are replaced by a character that no form contains.
 OPEN, MIDDLE, CLOSE = "\ue000", "\ue001", "\ue002"
@@ -67,8 +70,8 @@ def log_tail(z: Column) -> Column:
     return -0.717 * F.abs(z) - 0.416 * z * z
 
 
-def p_random(token: Column) -> Column:
-    """Chance of a token at least as uneven if its characters were drawn at random."""
+def p_drawn(token: Column) -> Column:
+    """Chance of a token at least as uneven if its characters were drawn at random from its encoding."""
     alphabet = F.coalesce(*(F.when(token.rlike(f"^[{chars.replace('-', '')}{'-' if '-' in chars else ''}]+$"), F.lit(chars))
                             for chars in ENCODINGS.values()))
 
@@ -93,6 +96,17 @@ def p_random(token: Column) -> Column:
         lambda v: tests(v, F.char_length(a).cast("double"))))
 
 
+def p_random(token: Column) -> Column:
+    """Chance of a token at least as uneven if it, or a long part of it, was drawn at random.
+
+    Equals signs pad a key or part it from its name, so the long parts between them are tested each by itself.
+    A token without such parts is tested as a whole.
+    """
+    # With two signs of padding the shortest part makes a token of the least length.
+    parts = F.filter(F.split(token, "="), lambda part: F.char_length(part) >= CLASSES[0] - 2)
+    return F.array_max(F.transform(F.when(F.size(parts) > 0, parts).otherwise(F.array(token)), p_drawn))
+
+
 def tokens(text: Column) -> Column:
     """Long tokens with a digit: place, length class and chance to be as uneven if random."""
     found = F.filter(spans(text, "random", TOKEN, CLASSES[0]), lambda t: t["value"].rlike("[0-9]"))
