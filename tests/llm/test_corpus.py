@@ -225,6 +225,20 @@ def test_random_tokens_of_all_lengths_pass_as_random(spark):
     assert max(rejected.values(), default=0) <= 6, rejected
 
 
+def test_random_letters_are_secrets_and_long_words_are_not(spark):
+    r = random.Random(9)
+    # Keys made up for the test.
+    keys = ["".join(r.choices(chars, k=n)) for chars in (ascii_lowercase, ascii_uppercase, ascii_uppercase + ascii_lowercase)
+            for n in (20, 24, 60, 800) for _ in range(10)]
+    words = ["Donaudampfschifffahrtsgesellschaft", "internationalization", "anticonstitutionnellement", "uncharacteristically",
+             "electroencefalografista", "AbstractSingletonProxyFactoryBean", "path/to/some/library/file", "-" * 40, "=" * 40,
+             "well-known-long-hyphenated", "get_default_configuration_value", "x" * 30_000]
+    df = spark.createDataFrame(list(enumerate(keys + words)), "doc_id int, text string")
+    found = {x.doc_id for x in secret_scan.find_secrets(df).collect() if any(s.kind == "random" for s in x.spans)}
+    assert len(found & set(range(len(keys)))) >= 0.95 * len(keys)
+    assert [w for i, w in enumerate(words, len(keys)) if i in found] == []
+
+
 def test_languages_are_told_apart(spark):
     words = {"de": "der die und ist nicht ein schön", "en": "the and is not a with thing", "fr": "le la et est pas une être",
              "es": "el los y es no una año"}

@@ -4,13 +4,18 @@ Keys and passwords are mostly drawn at random. Each long token of a text is read
 the narrowest encoding that fits it (hexadecimal, base 32, letters and digits, base 64 in
 either form) and tested for what random draws show: characters used evenly, neither too few nor too many
 changes between the lower and the upper half of the alphabet, and no correlation between neighbours.
+Tokens without digits may be long words, so they are also tested for the letter pairs that words are made of.
 A token is cleared as ordinary text if the tests reject randomness. Over all tokens of a length
 class, the limit for clearing is set so that of the cleared ones only a small share is
-expected to be random after all; short tokens, about which the tests say less, thus have a limit of their own.
+expected to be random after all; short tokens, about which the tests say less, thus have a limit of their own,
+and so have tokens without digits.
 """
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +41,13 @@ ENCODINGS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     "any": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_=",
 }
+# A random token without digits is as good as drawn from the other characters of its encoding.
+ALPHABETS = list(dict.fromkeys([*(re.sub("[0-9]", "", chars) for chars in ENCODINGS.values() if "Z" in chars or "z" in chars),
+                                *ENCODINGS.values()]))
+# Frequent letter pairs of English, German, French and Spanish: most pairs of a word, but one in six random ones.
+PAIRS = """th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld
+ur me ne ri ll ro co io ic li om ma ce ch el il ei ie ge un be au sc di us ht ss em we hr ig ag ns la ai qu ue eu tr pa po
+no os ad do ta ca lo ci ac na da so nc ct ec pe pr am im mi ol ul ut ab rt rs rd ts""".split()
 # Private-use characters that mark matches. A text's own are replaced by a character that no form contains.
 OPEN, MIDDLE, CLOSE = "\ue000", "\ue001", "\ue002"
 SPAN = "array<struct<start: bigint, end: bigint, kind: string, value: string>>"
@@ -70,12 +82,32 @@ def log_tail(z: Column) -> Column:
     return -0.717 * F.abs(z) - 0.416 * z * z
 
 
+def pair_moments(alphabet: str) -> tuple[float, float]:
+    """How often two random characters are a frequent pair, and the covariance of this between overlapping pairs."""
+    cases = Counter(alphabet.lower())
+    first, second = Counter(), Counter()
+    for a, b in PAIRS:
+        first[a] += cases[b]
+        second[b] += cases[a]
+    share = sum(cases[a] * n for a, n in first.items()) / len(alphabet) ** 2
+    both = sum(cases[c] * first[c] * second[c] for c in cases) / len(alphabet) ** 3
+    return share, both - share * share
+
+
 def p_drawn(token: Column) -> Column:
     """Chance of a token at least as uneven if its characters were drawn at random from its encoding."""
-    alphabet = F.coalesce(*(F.when(token.rlike(f"^[{chars.replace('-', '')}{'-' if '-' in chars else ''}]+$"), F.lit(chars))
-                            for chars in ENCODINGS.values()))
-
-    def tests(v: Column, size: Column) -> Column:
+    def known(chars: str) -> Column:
+        share, overlap = pair_moments(chars)
+        return F.when(token.rlike(f"^[{chars.replace('-', '')}{'-' if '-' in chars else ''}]+$"), F.struct(
+            F.lit(chars).alias("chars"), F.lit(share).alias("share"), F.lit(overlap).alias("overlap")))
+
+    def wordlike(n: Column, share: Column, overlap: Column) -> Column:
+        """Frequent letter pairs beyond those of a random token, in standard deviations."""
+        pairs = F.regexp_count(F.lower(token), F.lit(f"(?=({'|'.join(PAIRS)}))"))
+        return (pairs - (n - 1) * share) / F.sqrt((n - 1) * share * (1 - share) + 2 * (n - 2) * overlap)
+
+    def tests(v: Column, a: Column) -> Column:
+        size = F.char_length(a["chars"]).cast("double")
         n = F.size(v).cast("double")
         used = F.aggregate(F.array_distinct(v), F.lit(0.0), lambda a, x: a + F.pow(
             F.size(F.filter(v, lambda y: y == x)).cast("double"), F.lit(2.0)))
@@ -87,13 +119,15 @@ def p_drawn(token: Column) -> Column:
         runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         centred = F.transform(v, lambda x: x - (size - 1) / 2)
         serial = pairs(centred, lambda x, y: x * y) / F.sqrt(n - 1) / ((size * size - 1) / 12)
-        # Fisher's combination of three tests: half the statistic is t.
+        # Fisher's combination of three or four tests: half the statistic is t.
         t = -(log_tail(F.greatest(uneven, F.lit(0.0))) + log_tail(runs) + log_tail(serial))
-        return let(t, lambda t: F.exp(-t) * (1 + t + t * t / 2))
+        words = -log_tail(F.greatest(wordlike(n, a["share"], a["overlap"]), F.lit(0.0)))
+        return F.when(token.rlike("[0-9]"), let(t, lambda t: F.exp(-t) * (1 + t + t * t / 2))).otherwise(
+            let(t + words, lambda t: F.exp(-t) * (1 + t + t * t / 2 + t * t * t / 6)))
 
-    return let(alphabet, lambda a: let(
-        F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: (F.position(c, a) - 1).cast("double")),
-        lambda v: tests(v, F.char_length(a).cast("double"))))
+    return let(F.coalesce(*map(known, ALPHABETS)), lambda a: let(
+        F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: (F.position(c, a["chars"]) - 1).cast("double")),
+        lambda v: tests(v, a)))
 
 
 def p_random(token: Column) -> Column:
@@ -108,11 +142,11 @@ def p_random(token: Column) -> Column:
 
 
 def tokens(text: Column) -> Column:
-    """Long tokens with a digit: place, length class and chance to be as uneven if random."""
-    found = F.filter(spans(text, "random", TOKEN, CLASSES[0]), lambda t: t["value"].rlike("[0-9]"))
-    size = lambda t: F.char_length(t["value"])
-    return F.transform(found, lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), sum((size(t) >= c).cast("int") for c in CLASSES).alias("class"),
+    """Long tokens: place, length class (negative without digits) and chance to be as uneven if random."""
+    size = lambda t: sum((F.char_length(t["value"]) >= c).cast("int") for c in CLASSES)
+    return F.transform(spans(text, "random", TOKEN, CLASSES[0]), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"),
+        F.when(t["value"].rlike("[0-9]"), size(t)).otherwise(-size(t)).alias("class"),
         F.least(F.floor(-F.log10(F.greatest(p_random(t["value"]), F.lit(1e-99))) * STEPS), F.lit(LAST)).alias("step")))
 
 
