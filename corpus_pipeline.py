@@ -33,11 +33,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep the document with the smallest id of each group of near duplicates, compared by runs of five words.
 
     Of rows that share an id one stays, chosen by a hash of the text.
     """
-    kept = only_ids(docs, link_duplicates(docs).filter("kept"))
+    kept = only_ids(docs, link_duplicates(docs, shingle=5).filter("kept"))
     first = W.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     one = kept.filter("doc_id is not null").withColumn("__place", F.row_number().over(first)).filter("__place = 1")
     return one.drop("__place").union(kept.filter("doc_id is null"))

@@ -178,6 +178,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {g.doc_id: g.component_id for g in got.collect()} == {i: root(i) for i in range(len(docs))}
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    # 13 changed words leave 81% of the runs of four words in common, but 77% of those of five.
+    text = [f"w{i}" for i in range(500)]
+    rows = [(i, " ".join(f"x{j}" if j % 37 == 20 and j < 37 * 13 and i else w for j, w in enumerate(text)), "en", "a", 1)
+            for i in range(2)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(x.doc_id for x in kept.collect()) == [0, 1]
+
+
 def test_components_of_a_chain(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
