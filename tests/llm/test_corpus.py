@@ -178,6 +178,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {g.doc_id: g.component_id for g in got.collect()} == {i: root(i) for i in range(len(docs))}
 
 
+def test_near_duplicates_with_a_null_text_beside_a_similar_one(spark):
+    text = prose(60)
+    rows = [(1, text), (2, None), (2, text + " more"), (3, None)]
+    got = near_duplicates.link_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((g.doc_id, g.component_id) for g in got) == [(1, 1), (2, 1), (2, 1), (3, 3)]
+    with pytest.raises(ValueError):
+        near_duplicates.link_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), similarity_pct=50)
+
+
+def test_passages_with_a_capital_that_has_two_small_forms(spark):
+    docs = spark.createDataFrame([(1, "ΟΔΟΣ.ΑΒΓ"), (2, "οδος αβγ"), (3, "xΟΔΟΣ ΑΒΓ")], "doc_id int, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, "ΟΔΟΣ ΑΒΓ")], "item_id int, text string"))
+    assert {r.doc_id: r.n_hit for r in found.collect()} == {1: 2, 2: 0, 3: 0}
+
+
 def test_pipeline_compares_runs_of_five_words(spark):
     # 13 changed words leave 81% of the runs of four words in common, but 77% of those of five.
     text = [f"w{i}" for i in range(500)]

@@ -1,8 +1,8 @@
 """Benchmark passages found in training documents through a positional inverted index.
 
-The index lists where each benchmark term stands in the documents. A passage is
-looked up by its rarest terms: their positions, less their offsets in the passage,
-must meet at one place of a document. Only those places are compared word by word.
+The index lists where the rarest terms of each benchmark passage stand in the documents.
+Their positions, less their offsets in the passage, must meet at one place of a document.
+Only those places are compared word by word.
 """
 
 from __future__ import annotations
@@ -48,12 +48,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slack: in
     passages = (items.select(F.col(item_col).cast("string").alias("item_id"), exact_words(F.col(item_text)).alias("words"))
                 .filter("item_id is not null and size(words) > 0").distinct()
                 .withColumn("item", F.xxhash64("item_id", "words")))
-    # Lower case of all scripts here: a term may find too much, never too little.
+    # Each word is put in lower case by itself, in all scripts: a term may find too much, never too little.
     terms = passages.select("item", "item_id", F.posexplode(F.transform("words", F.lower)).alias("offset", "term"))
-    tokens = rows.select(row_key.alias("row"), F.posexplode(split_words(F.lower("text"))).alias("position", "term"))
-    postings = stored(tokens.join(terms.select("term").distinct(), "term"), "postings")
+    tokens = (rows.select(row_key.alias("row"), F.posexplode(split_words(F.col("text"))).alias("position", "word"))
+              .select("row", "position", F.lower("word").alias("term")))
 
-    counts = postings.groupBy("term").count()
+    # The documents are read twice, to count the terms and to post the rare ones, as all postings would outgrow them.
+    counts = tokens.join(stored(terms.select("term").distinct(), "terms"), "term").groupBy("term").count()
     by_offset = (terms.join(counts, "term", "left").groupBy("item")
                  .agg(F.array_sort(F.collect_list(F.struct("offset", F.coalesce("count", F.lit(0)).alias("count"), "term")))
                       .alias("terms")))
@@ -63,11 +64,11 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, slack: in
                           lambda s: by_count(F.slice("terms", s, length)))
     # A window with a term that no document has can't occur.
     possible = F.filter(windows, lambda w: w[0]["count"] > 0)
-    anchors = (by_offset.select("item", F.least(F.size("terms"), F.lit(3)).alias("enough"), F.explode(F.array_distinct(
+    anchors = stored(by_offset.select("item", F.least(F.size("terms"), F.lit(3)).alias("enough"), F.explode(F.array_distinct(
         F.flatten(F.transform(possible, lambda w: F.slice(w, 1, 3))))).alias("anchor"))
-        .select("item", "enough", "anchor.term", "anchor.offset"))
+        .select("item", "enough", "anchor.term", "anchor.offset"), "anchors")
 
-    places = (postings.join(anchors, "term")
+    places = (tokens.join(anchors, "term")
               .groupBy("row", "item", "enough", (F.col("position") - F.col("offset")).alias("start"))
               .agg(F.collect_set("offset").alias("offsets")))
     nearby = W.partitionBy("row", "item").orderBy("start").rangeBetween(0, slack)

@@ -112,7 +112,12 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
     that smallest one). Documents without words have no shingles and stay alone. Rows
     that share an id count as one document, linked to all that any of its texts
     resembles. A row with a null id joins no group: its component is null and it is kept.
+    An empty table gives an empty one.
+
+    The signatures are sized for a similarity of 80 percent, so lower limits are refused.
     """
+    if similarity_pct < 80:
+        raise ValueError("similarity_pct must be at least 80: shorter signatures would lose links below it")
     names = ["n_shingles", "digest", "posted", "packed", "odd"]
     sketches = stored(map_texts(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), ["doc_id"], "text",
@@ -126,7 +131,7 @@ def link_duplicates(docs: DataFrame, similarity_pct: int = 80, shingle: int = 4,
     nodes = stored(named.join(classes, (named.digest == classes.digest) & (named.doc_id == classes.node))
                    .select("node", "n_shingles", "posted", "packed", "odd").dropDuplicates(["node", "posted"]), "nodes")
     postings = stored(post(nodes), "postings")
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).cast("string").alias("text"))
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).cast("string").alias("text")).filter("text is not null")
 
     # Each list's documents against its most central one.
     hubs = postings.groupBy("coordinate", "value").agg(F.max_by(
