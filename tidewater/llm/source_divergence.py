@@ -59,13 +59,17 @@ def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
     shorter = WIDTHS[len(levels) - 1] if levels else 0
 
     def counted(tally):
-        rows = [(lang, source, term, uses[term], n, bit_of(lang, term) if not whole else 0)
-                for (lang, source), (uses, found) in tally.items() for term, n in found.items()
-                if lives(lang, term, known.value)]
-        names = ["lang", "source", "term", "n", "docs", "bit"]
-        types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        columns = zip(*rows) if rows else [()] * len(names)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+        alive: dict[str, dict] = defaultdict(dict)
+        for (lang, source), (uses, found) in tally.items():
+            seen = alive[lang]
+            for term in found.keys() - seen.keys():
+                seen[term] = lives(lang, term, known.value)
+            terms = [term for term in found if seen[term]]
+            same = lambda value, n=len(terms): pa.repeat(pa.scalar(value), n)
+            bits = same(0) if whole else pa.array([bit_of(lang, term) for term in terms], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [same(lang), same(source), pa.array(terms, pa.binary()), pa.array([uses[t] for t in terms], pa.int64()),
+                 pa.array([found[t] for t in terms], pa.int64()), bits], ["lang", "source", "term", "n", "docs", "bit"])
 
     def run(batches):
         tally = defaultdict(lambda: (Counter(), Counter()))
@@ -82,9 +86,9 @@ def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
                     else:
                         found.update({t[:width] for t in set(terms) if len(t) > shorter})
                 if sum(len(found) for _, found in tally.values()) > HELD:
-                    yield counted(tally)
+                    yield from counted(tally)
                     tally.clear()
-        yield counted(tally)
+        yield from counted(tally)
 
     return docs.select("lang", "source", "text").mapInArrow(
         run, "lang string, source string, term binary, n bigint, docs bigint, bit bigint")
@@ -105,10 +109,13 @@ def living_prefixes(docs: DataFrame, least: int) -> list[bytes]:
 
 
 def share(count: Column | int, total: Column, terms: Column) -> Column:
-    """Parts per billion of a term, rounded down, plus one, in exact decimals."""
-    exact = lambda c: F.lit(c).cast("decimal(18,0)")
-    part = F.call_function("div", exact(1_000_000_000) * (exact(count) + 1), exact(total) + exact(terms))
-    return F.when(terms > 0, part + 1).otherwise(1).cast("bigint")
+    """Parts per billion of a term, rounded down, plus one.
+
+    The long division takes two steps of few digits, so whole numbers hold it up to 10^13 uses of a term.
+    """
+    div = lambda a, b: F.call_function("div", a, b)
+    part, whole = (F.lit(count) + 1) * 100_000, total + terms
+    return F.when(terms > 0, div(part, whole) * 10_000 + div(part % whole * 10_000, whole) + 1).otherwise(1).cast("bigint")
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -148,13 +155,15 @@ def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, text_col: str
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in
                          ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))))
-    counts = stored(count_terms(docs, living_prefixes(docs, least), whole=True).groupBy("lang", "source", "term")
-                    .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "term_counts")
-    totals = (counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-              .filter(F.col("docs") >= least).drop("docs"))
-    kept = stored(counts.drop("docs").join(totals, ["lang", "term"]), "kept_terms")
-
-    languages = (kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_distinct("term").alias("terms")))
+    # Tasks have added up their own counts, so one shuffle brings a term's few remaining rows together.
+    counts = (count_terms(docs, living_prefixes(docs, least), whole=True).repartition("lang", "term")
+              .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    term = W.partitionBy("lang", "term")
+    kept = stored(counts.withColumns({"docs": F.sum("docs").over(term), "lang_n": F.sum("n").over(term),
+                                      "first": F.min("source").over(term) == F.col("source")})
+                  .filter(F.col("docs") >= least).drop("docs"), "kept_terms")
+
+    languages = kept.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count_if("first").alias("terms"))
     groups = stored(docs.select("lang", "source").distinct()
                     .join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
                     .join(languages, "lang", "left").na.fill(0)
