@@ -13,14 +13,16 @@ from tidewater.streaming.state import close_sessions
 def test_close_sessions_equals_batch(spark, tmp_path):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     folder = str(tmp_path)
-    side = jobs._sentinel_source(spark, f"{folder}/sentinel", "web_events")
-    src = jobs.replay(spark, tables, "web_events").unionByName(side).withWatermark("event_timestamp", "10 seconds")
+    inputs = jobs.EndingInputs(spark, tables, folder)
+    src = inputs.stream("web_events").withWatermark("event_timestamp", "10 seconds")
     out = close_sessions(src)
 
     def start():
         return out.writeStream.format("parquet").option("path", f"{folder}/sessions") \
             .option("checkpointLocation", f"{folder}/ck").trigger(availableNow=True).start()
-    jobs._drain_and_close(spark, start, f"{folder}/sentinel", "web_events", "event_timestamp")
+    run_until_idle(start())
+    inputs.end()
+    run_until_idle(start())
     got = spark.read.schema(out.schema).parquet(f"{folder}/sessions")
     want = spark_pandas(clickstream.session_summaries(read_table(spark, tables, "web_events")))
     assert_same(got, want)

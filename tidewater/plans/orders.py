@@ -16,6 +16,9 @@ from tidewater.operators.ranking import keep_last
 from tidewater.operators.sessions import assign_sessions
 from tidewater.sources.tables import read_table
 
+FULFILMENT_AS_OF = "2026-02-01 00:00:00 UTC"
+ORDER_STEPS = {"created_at": "CREATED", "paid_at": "PAID", "shipped_at": "SHIPPED", "cancelled_at": "CANCELLED"}
+
 ENRICHED_COLUMNS = ["order_id", "order_timestamp", "customer_id", "customer_name", "email", "segment",
                     "country", "product_id", "product_name", "category", "brand", "quantity", "unit_price",
                     "total_amount", "profit", "order_status"]
@@ -130,28 +133,33 @@ def shipment_interval_join(orders: DataFrame, within: str = "1 hour") -> DataFra
 ROUTES = [("created", "CREATED"), ("paid", "PAID"), ("shipped", "SHIPPED"), ("cancelled", "CANCELLED")]
 
 
-def order_fulfilment(orders: DataFrame, as_of: str, pay_within: str = "5 minutes",
-                     ship_within: str = "1 hour") -> DataFrame:
-    """One row per order with the time of each step, and whether payment or shipment is late at ``as_of``.
-
-    A step's time is its earliest event. A cancelled order no longer waits, and an order
-    whose creation is unknown is never late. ``as_of`` is a time with its zone.
-    """
-    steps = {"created_at": "CREATED", "paid_at": "PAID", "shipped_at": "SHIPPED", "cancelled_at": "CANCELLED"}
-    first = orders.groupBy("order_id").agg(*[
+def order_steps(orders: DataFrame) -> DataFrame:
+    """One row per order with the earliest time of each step."""
+    return orders.groupBy("order_id").agg(*[
         F.min(F.when(F.upper("order_status") == status, F.col("order_timestamp"))).alias(name)
-        for name, status in steps.items()])
+        for name, status in ORDER_STEPS.items()])
+
 
+def fulfilment_status(steps: DataFrame, as_of: str, pay_within: str = "5 minutes", ship_within: str = "1 hour") -> DataFrame:
+    """Whether payment or shipment of each order is late at ``as_of``, a time with its zone.
+
+    A cancelled order no longer waits, and an order whose creation is unknown is never late.
+    """
     def late(done: str, within: str):
         end = F.least(F.col(done), F.col("cancelled_at"), F.lit(as_of).cast("timestamp"))
         return F.coalesce(epoch_us(end) - epoch_us("created_at") > micros(within), F.lit(False))
 
-    return first.select("order_id", *steps, whole_units_between("created_at", "paid_at", "second").alias("seconds_to_pay"),
+    return steps.select("order_id", *ORDER_STEPS, whole_units_between("created_at", "paid_at", "second").alias("seconds_to_pay"),
                         whole_units_between("created_at", "shipped_at", "second").alias("seconds_to_ship"),
                         late("paid_at", pay_within).alias("payment_late"),
                         late("shipped_at", ship_within).alias("shipment_late"))
 
 
+def order_fulfilment(orders: DataFrame, as_of: str) -> DataFrame:
+    """One row per order with the time of each step and what is late."""
+    return fulfilment_status(order_steps(orders), as_of)
+
+
 def route_order_events(orders: DataFrame, routes=ROUTES) -> DataFrame:
     """Label each row with the first branch whose status it has; unmatched rows go nowhere."""
     branch = None
@@ -202,7 +210,7 @@ def run_shipment_interval_join(spark: SparkSession, tables: str) -> DataFrame:
 
 def run_order_fulfilment(spark: SparkSession, tables: str) -> DataFrame:
     """Fulfilment of all orders as it stood at the end of January 2026."""
-    return order_fulfilment(read_table(spark, tables, "order_events"), "2026-02-01 00:00:00 UTC")
+    return order_fulfilment(read_table(spark, tables, "order_events"), FULFILMENT_AS_OF)
 
 
 def run_route_order_events(spark: SparkSession, tables: str) -> DataFrame:

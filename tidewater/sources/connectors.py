@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.sources.topics import parsed
+
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
 
@@ -37,10 +39,10 @@ def decode_json(records: DataFrame, schema: T.StructType | str, strict: bool = F
     Unparsable values are dropped (``strict=False``) or fail the job.
     """
     opts = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
-    parsed = records.withColumn("_v", F.from_json("value", schema, opts))
+    rows = records.withColumn("_v", F.from_json("value", schema, opts))
     if not strict:
-        parsed = parsed.where(F.col("_v").isNotNull() & F.try_parse_json("value").isNotNull())
-    return parsed.select(*[c for c in records.columns if c != "value"], "_v.*")
+        rows = rows.where(F.col("_v").isNotNull() & parsed("value").isNotNull())
+    return rows.select(*[c for c in records.columns if c != "value"], "_v.*")
 
 
 def write_topic(df: DataFrame, servers: str, topic: str, key: str | None, checkpoint: str) -> DataStreamWriter:

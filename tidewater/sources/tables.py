@@ -57,6 +57,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("asset_id", S), ("reading_timestamp", TS)),
     "topic_records": _schema(
         ("topic", S), ("partition", I), ("offset", L), ("key", S), ("value", S), ("timestamp", TS)),
+    "avro_records": _schema(
+        ("topic", S), ("partition", I), ("offset", L), ("key", T.BinaryType()), ("value", T.BinaryType()), ("timestamp", TS)),
     "payment_outcomes": _schema(("transaction_id", S), ("confirmed_fraud", T.BooleanType()), ("decided_at", TS)),
     "position_reports": _schema(
         ("owner_id", S), ("report_type", S), ("transaction_id", S), ("latitude", D), ("longitude", D),
@@ -75,6 +77,7 @@ EVENT_TIME = {
     "inventory_moves": "transaction_timestamp",
     "sensor_readings": "reading_timestamp",
     "topic_records": "timestamp",
+    "avro_records": "timestamp",
     "position_reports": "reported_at",
 }
 

@@ -1,15 +1,20 @@
-"""Streaming jobs: each reads its inputs as streams, writes to restartable
-sinks, and (for bounded replays) returns the final output table.
+"""Streaming jobs: each reads its inputs as streams and writes to restartable sinks.
 
-``run_*`` functions replay a folder of tables through the job: the stream
-drains the tables, then, for jobs whose output waits for the watermark, a
-far-future sentinel row is added to a side source and the query is
-restarted from its checkpoint so that the remaining windows close.
+A job is built from its inputs and a folder for its state, then started, once for what there is or on a
+trigger for good::
+
+    job = order_etl(spark, Inputs(spark, "/tables"), "/state/order_etl")
+    job.start({"processingTime": "10 seconds"})
+
+Built and started again with the same folder, it goes on where it stopped. ``run_*`` functions replay a folder
+of tables through a job and return its final output. Jobs whose output waits for the watermark then
+get a last row from the far future, so that the remaining windows close.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,30 +26,104 @@ from tidewater.operators.sessions import null_safe_join
 from tidewater.plans import (apps, chat, clickstream, customers, fraud, inventory, iot, orders, profiles, sales,
                              services, tickets)
 from tidewater.session import shared_folder
-from tidewater.sources.tables import SCHEMAS, read_table
-from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records, read_json_records,
-                                        read_snapshot, replay, run_until_idle, upsert_snapshot)
+from tidewater.sources.avro import read_registry, renew_records
+from tidewater.sources.connectors import decode_json, read_topic
+from tidewater.sources.tables import EVENT_TIME, SCHEMAS, path_status, read_table
+from tidewater.streaming.deadlines import late_orders
+from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records,
+                                        latest_snapshot_version, read_json_records, read_snapshot, replay,
+                                        run_until_idle, upsert_snapshot)
 
 SENTINEL_TIME = "2100-01-01 00:00:00+00:00"
 
 
-def _sentinel_source(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """An initially empty side stream with the table's schema."""
-    spark.createDataFrame([], SCHEMAS[table]).write.mode("overwrite").parquet(folder)
-    return spark.readStream.schema(SCHEMAS[table]).parquet(folder)
+class Inputs:
+    """Where a job reads: streams and reference tables by name, here from a folder of tables."""
+
+    def __init__(self, spark: SparkSession, tables: str):
+        self.spark, self.tables = spark, tables
+
+    def stream(self, name: str) -> DataFrame:
+        return replay(self.spark, self.tables, name)
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.tables, name)
+
+
+class TopicInputs(Inputs):
+    """Streams from message topics of the tables' names, with rows as JSON values; reference tables from the folder."""
+
+    def __init__(self, spark: SparkSession, tables: str, servers: str):
+        super().__init__(spark, tables)
+        self.servers = servers
+
+    def stream(self, name: str) -> DataFrame:
+        return decode_json(read_topic(self.spark, self.servers, name), SCHEMAS[name]).select(*SCHEMAS[name].fieldNames())
+
+
+class EndingInputs(Inputs):
+    """Bounded tables as streams. ``end`` adds a row from the far future to each, which closes all windows."""
+
+    def __init__(self, spark: SparkSession, tables: str, folder: str):
+        super().__init__(spark, tables)
+        self.ends: dict[str, str] = {}
+        self.folder = folder
+
+    def stream(self, name: str) -> DataFrame:
+        self.ends[name] = f"{self.folder}/end/{name}"
+        if path_status(self.spark, self.ends[name]) is None:
+            self.spark.createDataFrame([], SCHEMAS[name]).write.parquet(self.ends[name])
+        return super().stream(name).unionByName(self.spark.readStream.schema(SCHEMAS[name]).parquet(self.ends[name]))
+
+    def end(self) -> None:
+        for name, folder in self.ends.items():
+            self.spark.range(1).select(*[
+                F.lit(SENTINEL_TIME if f.name == EVENT_TIME[name] else None).cast(f.dataType).alias(f.name)
+                for f in SCHEMAS[name].fields]).write.mode("append").parquet(folder)
+
+
+@dataclass
+class Job:
+    """A job that can be started, and what reads its output.
 
+    ``waits`` tells that output waits for the watermark; ``finish`` settles what is left of bounded inputs.
+    """
 
-def _add_sentinel(spark: SparkSession, folder: str, table: str, event_time: str) -> None:
-    row = spark.createDataFrame([], SCHEMAS[table]).unionByName(
-        spark.range(1).select(*[(F.lit(SENTINEL_TIME).cast("timestamp") if f.name == event_time
-                                 else F.lit(None).cast(f.dataType)).alias(f.name) for f in SCHEMAS[table].fields]))
-    row.write.mode("append").parquet(folder)
+    start: Callable[..., StreamingQuery]
+    result: Callable[[], DataFrame]
+    waits: bool = False
+    finish: Callable[[], None] = lambda: None
 
 
-def _drain_and_close(spark, start: Callable[[], StreamingQuery], sentinel: str, table: str, event_time: str):
-    run_until_idle(start())
-    _add_sentinel(spark, sentinel, table, event_time)
-    run_until_idle(start())
+def writing(out: DataFrame, folder: str, sink: Callable[[DataFrame, int], None] | str, mode: str = "append",
+            fmt: str = "parquet", partition_by: str | None = None) -> Callable[..., StreamingQuery]:
+    """Start function for a stream whose batches go to ``sink``: a function, or a folder of files."""
+
+    def start(trigger: dict | None = None) -> StreamingQuery:
+        w = out.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/checkpoint") \
+            .trigger(**(trigger or {"availableNow": True}))
+        if callable(sink):
+            return w.foreachBatch(sink).start()
+        return (w.partitionBy(partition_by) if partition_by else w).format(fmt).start(sink)
+    return start
+
+
+def staged(job: StagedJob, stream: DataFrame, result: Callable[[], DataFrame], flush: bool = True) -> Job:
+    start = lambda trigger=None: job.start(stream, job.folder, trigger)
+    return Job(start, result, finish=job.flush if flush else lambda: None)
+
+
+def replayed(spark: SparkSession, tables: str, make: Callable[..., Job], folder: str | None = None) -> DataFrame:
+    """Output of a job over a folder of tables. With the folder of an earlier run it goes on from there."""
+    folder = folder or shared_folder(spark, make.__name__)
+    inputs = EndingInputs(spark, tables, folder)
+    job = make(spark, inputs, folder)
+    run_until_idle(job.start())
+    if job.waits:
+        inputs.end()
+        run_until_idle(job.start())
+    job.finish()
+    return job.result()
 
 
 # ---- fraud alerts (staged: emit once window and look-ahead have closed) ----
@@ -73,14 +152,13 @@ def start_fraud_alerts(spark: SparkSession, payments: DataFrame, accounts: DataF
     return job
 
 
+def fraud_alerts(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    job = start_fraud_alerts(spark, None, inputs.table("customer_accounts"), folder)
+    return staged(job, inputs.stream("payment_transactions"), lambda: read_json_records(spark, job.output, ALERT_SCHEMA))
+
+
 def run_fraud_alert_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "fraud_alert_job")
-    accounts = read_table(spark, tables, "customer_accounts")
-    job = start_fraud_alerts(spark, None, accounts, folder)
-    stream = replay(spark, tables, "payment_transactions").withWatermark("transaction_time", "5 seconds")
-    run_until_idle(job.start(stream, "fraud_alerts"))
-    job.flush()
-    return read_json_records(spark, job.output, ALERT_SCHEMA)
+    return replayed(spark, tables, fraud_alerts)
 
 
 # ---- order ETL (upsert clean orders, publish issues) ----------------------
@@ -106,15 +184,13 @@ def order_etl_batch(spark: SparkSession, customers: DataFrame, products: DataFra
     return on_batch
 
 
+def order_etl(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    body = order_etl_batch(spark, inputs.table("customer_accounts"), inputs.table("product_catalog"), folder)
+    return Job(writing(inputs.stream("order_events"), folder, body), lambda: read_snapshot(spark, f"{folder}/warehouse"))
+
+
 def run_order_etl_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "order_etl_job")
-    customers = read_table(spark, tables, "customer_accounts")
-    products = read_table(spark, tables, "product_catalog")
-    stream = replay(spark, tables, "order_events").withWatermark("order_timestamp", "10 seconds")
-    q = stream.writeStream.queryName("order_etl").foreachBatch(order_etl_batch(spark, customers, products, folder)) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return read_snapshot(spark, f"{folder}/warehouse")
+    return replayed(spark, tables, order_etl)
 
 
 # ---- sales dashboard (native windowed aggregation, append) ----------------
@@ -123,20 +199,15 @@ DASHBOARD_SCHEMA = ("metric_name string, dimension_key string, dimension_value s
                     "metric_count bigint, window_start timestamp, window_end timestamp, updated_at timestamp")
 
 
-def run_dashboard_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "dashboard_metrics_job")
-    sentinel = f"{folder}/sentinel"
-    side = _sentinel_source(spark, sentinel, "payment_transactions")
-    src = replay(spark, tables, "payment_transactions").unionByName(side) \
-        .withWatermark("transaction_time", "5 seconds")
-    out = sales.dashboard_metrics(src, pre_aggregate=False)
+def dashboard_metrics(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    out = sales.dashboard_metrics(inputs.stream("payment_transactions").withWatermark("transaction_time", "5 seconds"),
+                                  pre_aggregate=False)
+    return Job(writing(out, folder, f"{folder}/table"), lambda: spark.read.schema(DASHBOARD_SCHEMA).parquet(f"{folder}/table"),
+               waits=True)
 
-    def start():
-        return out.writeStream.queryName("dashboard_metrics").format("parquet").outputMode("append") \
-            .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint") \
-            .trigger(availableNow=True).start()
-    _drain_and_close(spark, start, sentinel, "payment_transactions", "transaction_time")
-    return spark.read.schema(DASHBOARD_SCHEMA).parquet(f"{folder}/table")
+
+def run_dashboard_metrics_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, dashboard_metrics)
 
 
 # ---- sensor alerts (stream-static lookups, windowed counts) ---------------
@@ -146,22 +217,15 @@ SENSOR_ALERT_SCHEMA = ("alert_id string, device_id string, device_name string, s
                        "message string, created_at timestamp")
 
 
+def sensor_alerts(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    readings = inputs.stream("sensor_readings").withWatermark("reading_timestamp", "5 seconds")
+    alerts = iot.sensor_alerts(iot.sensor_violations(readings, inputs.table("devices"), inputs.table("sensor_thresholds")))
+    return Job(writing(json_records(alerts, "alert_id"), folder, f"{folder}/alerts", fmt="json"),
+               lambda: read_json_records(spark, f"{folder}/alerts", SENSOR_ALERT_SCHEMA), waits=True)
+
+
 def run_sensor_alert_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "sensor_alert_job")
-    sentinel = f"{folder}/sentinel"
-    side = _sentinel_source(spark, sentinel, "sensor_readings")
-    src = replay(spark, tables, "sensor_readings").unionByName(side) \
-        .withWatermark("reading_timestamp", "5 seconds")
-    devices, thresholds = read_table(spark, tables, "devices"), read_table(spark, tables, "sensor_thresholds")
-    alerts = iot.sensor_alerts(iot.sensor_violations(src, devices, thresholds))
-    records = json_records(alerts, "alert_id")
-
-    def start():
-        return records.writeStream.queryName("sensor_alerts").format("json").outputMode("append") \
-            .option("path", f"{folder}/alerts").option("checkpointLocation", f"{folder}/checkpoint") \
-            .trigger(availableNow=True).start()
-    _drain_and_close(spark, start, sentinel, "sensor_readings", "reading_timestamp")
-    return read_json_records(spark, f"{folder}/alerts", SENSOR_ALERT_SCHEMA)
+    return replayed(spark, tables, sensor_alerts)
 
 
 # ---- clickstream deduplication (state bounded by the watermark) -----------
@@ -178,16 +242,14 @@ def run_drop_repeat_events_job(spark: SparkSession, tables: str, delay: str = "3
 
 # ---- word count (running counts, upserted by word) ------------------------
 
-def run_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "word_count")
-    counts = apps.word_count(replay(spark, tables, "topic_records"))
+def word_count(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    upsert = _upsert_each_batch(spark, f"{folder}/counts", ["word"])
+    return Job(writing(apps.word_count(inputs.stream("topic_records")), folder, upsert, "update"),
+               lambda: read_snapshot(spark, f"{folder}/counts"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(spark, f"{folder}/counts", batch, ["word"], batch_id)
-    q = counts.writeStream.queryName("word_count").outputMode("update").foreachBatch(upsert) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return read_snapshot(spark, f"{folder}/counts")
+
+def run_word_count_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, word_count)
 
 
 # ---- service anomalies (staged: emit once both windows closed) -----------
@@ -210,14 +272,14 @@ def service_finalizer(current: str = "1 minute", baseline: str = services.BASELI
     return finalize
 
 
-def run_service_anomaly_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "service_anomaly_job")
+def service_anomalies(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     job = StagedJob(spark, folder, "timestamp", "5 seconds", service_finalizer(),
                     writer=lambda df, path, _: json_records(df, "alert_id").write.mode("overwrite").json(path))
-    stream = replay(spark, tables, "app_metrics").withWatermark("timestamp", "5 seconds")
-    run_until_idle(job.start(stream, "service_anomalies"))
-    job.flush()
-    return read_json_records(spark, job.output, SERVICE_ALERT_SCHEMA)
+    return staged(job, inputs.stream("app_metrics"), lambda: read_json_records(spark, job.output, SERVICE_ALERT_SCHEMA))
+
+
+def run_service_anomaly_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, service_anomalies)
 
 
 # ---- clickstream: sessions close after the inactivity gap (session windows) -
@@ -226,35 +288,31 @@ CART_ALERT_SCHEMA = ("alert_id string, user_id string, session_id string, sessio
                      "products_in_cart bigint, minutes_abandoned bigint, alert_timestamp timestamp")
 
 
-def _closed_session_stream(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+def _closed_session_stream(inputs: Inputs) -> DataFrame:
     """Browsing sessions emitted by Spark's session window once their gap has expired."""
-    side = _sentinel_source(spark, f"{folder}/sentinel", "web_events")
-    src = replay(spark, tables, "web_events").unionByName(side).withWatermark("event_timestamp", "10 seconds")
-    return clickstream.streaming_session_summaries(src, clickstream.SESSION_GAP)
+    clicks = inputs.stream("web_events").withWatermark("event_timestamp", "10 seconds")
+    return clickstream.streaming_session_summaries(clicks, clickstream.SESSION_GAP)
 
 
-def run_cart_abandonment_alert_job(spark: SparkSession, tables: str, as_of=clickstream.AS_OF) -> DataFrame:
+def cart_alerts(spark: SparkSession, inputs: Inputs, folder: str, as_of=clickstream.AS_OF) -> Job:
     """One alert per abandoned session, decided when the session closes."""
-    folder = shared_folder(spark, "cart_abandonment_alert_job")
-    sessions = _closed_session_stream(spark, tables, folder)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         alerts = clickstream.abandonment_alerts(clickstream.abandoned_carts(batch, as_of))
         json_records(alerts, "alert_id").write.mode("overwrite").json(f"{folder}/alerts/batch_id={batch_id}")
 
-    def start():
-        return sessions.writeStream.queryName("cart_alerts").foreachBatch(body) \
-            .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    _drain_and_close(spark, start, f"{folder}/sentinel", "web_events", "event_timestamp")
-    return read_json_records(spark, f"{folder}/alerts", CART_ALERT_SCHEMA)
+    return Job(writing(_closed_session_stream(inputs), folder, body),
+               lambda: read_json_records(spark, f"{folder}/alerts", CART_ALERT_SCHEMA), waits=True)
 
 
-def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
+def run_cart_abandonment_alert_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, cart_alerts)
+
+
+def funnel_analytics(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Closed sessions are stored by start hour; the hourly rows of the hours they
     start in are recomputed from the stored sessions and upserted."""
-    folder = shared_folder(spark, "funnel_analytics_job")
     closed_dir, table = f"{folder}/closed_sessions", f"{folder}/funnel"
-    sessions = _closed_session_stream(spark, tables, folder)
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_day", F.to_date(F.date_trunc("day", "session_start"))).persist()
@@ -271,23 +329,27 @@ def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
         rows = clickstream.funnel_analytics(clickstream.funnel_metrics(clickstream.session_funnel_rows(closed)))
         upsert_snapshot(spark, table, rows, ["metric_name", "window_start"], batch_id)
 
-    def start():
-        return sessions.writeStream.queryName("funnel_analytics").foreachBatch(body) \
-            .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    _drain_and_close(spark, start, f"{folder}/sentinel", "web_events", "event_timestamp")
-    return read_snapshot(spark, table)
+    return Job(writing(_closed_session_stream(inputs), folder, body), lambda: read_snapshot(spark, table), waits=True)
+
+
+def run_funnel_analytics_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, funnel_analytics)
 
 
 # ---- keyed tables kept current: inventory, reorders, equipment, customers --
 
-def run_inventory_dashboard_job(spark: SparkSession, tables: str, as_of=inventory.AS_OF) -> DataFrame:
-    products = read_table(spark, tables, "product_catalog")
-    keys = ["warehouse_id", "product_id"]
+def keyed(job: KeyedUpsertJob, stream: DataFrame, result: Callable[[], DataFrame] | None = None) -> Job:
+    return staged(job, stream, result or job.current, flush=False)
+
+
+def inventory_dashboard(spark: SparkSession, inputs: Inputs, folder: str, as_of=inventory.AS_OF) -> Job:
+    products, keys = inputs.table("product_catalog"), ["warehouse_id", "product_id"]
     upd = lambda job, batch, _: inventory.inventory_dashboard(job.history_of(batch, keys), products, as_of)
-    job = KeyedUpsertJob(spark, shared_folder(spark, "inventory_dashboard_job"), "transaction_timestamp", keys, upd)
-    stream = replay(spark, tables, "inventory_moves").withWatermark("transaction_timestamp", "5 seconds")
-    run_until_idle(job.start(stream, "inventory_dashboard"))
-    return job.current()
+    return keyed(KeyedUpsertJob(spark, folder, "transaction_timestamp", keys, upd), inputs.stream("inventory_moves"))
+
+
+def run_inventory_dashboard_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, inventory_dashboard)
 
 
 REORDER_ALERT_SCHEMA = ("alert_id string, warehouse_id string, warehouse_name string, product_id string, "
@@ -295,11 +357,10 @@ REORDER_ALERT_SCHEMA = ("alert_id string, warehouse_id string, warehouse_name st
                         "days_until_stockout double, priority string, created_at timestamp")
 
 
-def run_reorder_alert_job(spark: SparkSession, tables: str, as_of=inventory.AS_OF) -> DataFrame:
-    """Alerts are appended only when a pair's priority changes; returns each pair's latest alert
+def reorder_alerts(spark: SparkSession, inputs: Inputs, folder: str, as_of=inventory.AS_OF) -> Job:
+    """Alerts are appended only when a pair's priority changes; the result is each pair's latest alert
     for pairs that still need a reorder."""
-    folder = shared_folder(spark, "reorder_alert_job")
-    products, warehouses = read_table(spark, tables, "product_catalog"), read_table(spark, tables, "warehouses")
+    products, warehouses = inputs.table("product_catalog"), inputs.table("warehouses")
     keys = ["warehouse_id", "product_id"]
 
     def upd(job: KeyedUpsertJob, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -318,17 +379,22 @@ def run_reorder_alert_job(spark: SparkSession, tables: str, as_of=inventory.AS_O
         return now.select(*keys, "priority")
 
     job = KeyedUpsertJob(spark, folder, "transaction_timestamp", keys, upd)
-    stream = replay(spark, tables, "inventory_moves").withWatermark("transaction_timestamp", "5 seconds")
-    run_until_idle(job.start(stream, "reorder_alerts"))
-    log = spark.read.schema("key string, value string").json(f"{folder}/alerts")
-    alerts = log.select(F.from_json("value", REORDER_ALERT_SCHEMA, JSON_OPTIONS).alias("r"), "batch_id").select("r.*", "batch_id")
-    latest = keep_last(alerts, keys, [F.col("batch_id")]).drop("batch_id")
-    live = job.current().where(F.col("priority").isNotNull()).select(*keys)
-    return null_safe_join(latest, live, keys)
 
+    def latest_alerts() -> DataFrame:
+        log = spark.read.schema("key string, value string").json(f"{folder}/alerts")
+        alerts = log.select(F.from_json("value", REORDER_ALERT_SCHEMA, JSON_OPTIONS).alias("r"), "batch_id").select("r.*", "batch_id")
+        latest = keep_last(alerts, keys, [F.col("batch_id")]).drop("batch_id")
+        return null_safe_join(latest, job.current().where(F.col("priority").isNotNull()).select(*keys), keys)
+
+    return keyed(job, inputs.stream("inventory_moves"), latest_alerts)
 
-def run_equipment_health_job(spark: SparkSession, tables: str) -> DataFrame:
-    devices, thresholds = read_table(spark, tables, "devices"), read_table(spark, tables, "sensor_thresholds")
+
+def run_reorder_alert_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, reorder_alerts)
+
+
+def equipment_health(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    devices, thresholds = inputs.table("devices"), inputs.table("sensor_thresholds")
 
     def upd(job: KeyedUpsertJob, batch: DataFrame, _: int) -> DataFrame:
         assets = batch.select("device_id").distinct().join(devices.select("device_id", "asset_id"), "device_id") \
@@ -338,20 +404,21 @@ def run_equipment_health_job(spark: SparkSession, tables: str) -> DataFrame:
         health = iot.equipment_health(iot.sensor_statistics(r), devices, iot.sensor_violations(r, devices, thresholds))
         return iot.equipment_status(health)
 
-    job = KeyedUpsertJob(spark, shared_folder(spark, "equipment_health_job"), "reading_timestamp", ["asset_id"], upd)
-    stream = replay(spark, tables, "sensor_readings").withWatermark("reading_timestamp", "5 seconds")
-    run_until_idle(job.start(stream, "equipment_health"))
-    return job.current()
+    return keyed(KeyedUpsertJob(spark, folder, "reading_timestamp", ["asset_id"], upd), inputs.stream("sensor_readings"))
 
 
-def run_customer_360_job(spark: SparkSession, tables: str, as_of=customers.AS_OF) -> DataFrame:
+def run_equipment_health_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, equipment_health)
+
+
+def customer_360(spark: SparkSession, inputs: Inputs, folder: str, as_of=customers.AS_OF) -> Job:
     """Web, payment and ticket streams unioned into one activity stream; each batch
     recomputes the 360 rows of the customers it touched."""
-    web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds") \
+    web = inputs.stream("web_events").withWatermark("event_timestamp", "10 seconds") \
         .withColumn("_src", F.lit("web")).withColumn("_cust", F.col("user_id")).withColumn("_ts", F.col("event_timestamp"))
-    pay = replay(spark, tables, "payment_transactions").withWatermark("transaction_time", "10 seconds") \
+    pay = inputs.stream("payment_transactions").withWatermark("transaction_time", "10 seconds") \
         .withColumn("_src", F.lit("pay")).withColumn("_cust", F.col("user_id")).withColumn("_ts", F.col("transaction_time"))
-    tix = tickets.decode_support_tickets(replay(spark, tables, "topic_records")) \
+    tix = tickets.decode_support_tickets(inputs.stream("topic_records")) \
         .withWatermark("record_time", "10 seconds") \
         .withColumn("_src", F.lit("ticket")).withColumn("_cust", F.col("customer_id")).withColumn("_ts", F.col("record_time"))
     cols = {"web": SCHEMAS["web_events"].fieldNames(), "pay": SCHEMAS["payment_transactions"].fieldNames(),
@@ -368,10 +435,12 @@ def run_customer_360_job(spark: SparkSession, tables: str, as_of=customers.AS_OF
         s = tickets.customer_support_summary(part(h, "ticket"))
         return customers.customer_360(w, t, s, as_of)
 
-    job = KeyedUpsertJob(spark, shared_folder(spark, "customer_360_job"), "_ts", ["customer_id"], upd)
     stream = web.unionByName(pay, allowMissingColumns=True).unionByName(tix, allowMissingColumns=True)
-    run_until_idle(job.start(stream, "customer_360"))
-    return job.current()
+    return keyed(KeyedUpsertJob(spark, folder, "_ts", ["customer_id"], upd), stream)
+
+
+def run_customer_360_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, customer_360)
 
 
 # ---- keyed windowed counts and changelog tables ---------------------------
@@ -382,16 +451,15 @@ def _upsert_each_batch(spark: SparkSession, table: str, keys, prepare=None):
     return body
 
 
-def run_anomalous_users_job(spark: SparkSession, tables: str) -> DataFrame:
+def anomalous_users(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Windowed click counts in update mode, upserted by (username, window_start)."""
-    folder = shared_folder(spark, "anomalous_users")
-    src = replay(spark, tables, "web_events").withWatermark("event_timestamp", "10 seconds")
-    out = clickstream.anomalous_users(src)
-    q = out.writeStream.queryName("anomalous_users").outputMode("update") \
-        .foreachBatch(_upsert_each_batch(spark, f"{folder}/table", ["username", "window_start"])) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return read_snapshot(spark, f"{folder}/table")
+    out = clickstream.anomalous_users(inputs.stream("web_events").withWatermark("event_timestamp", "10 seconds"))
+    upsert = _upsert_each_batch(spark, f"{folder}/table", ["username", "window_start"])
+    return Job(writing(out, folder, upsert, "update"), lambda: read_snapshot(spark, f"{folder}/table"))
+
+
+def run_anomalous_users_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, anomalous_users)
 
 
 def _merge_latest(spark: SparkSession, table: str, keys, order):
@@ -406,44 +474,78 @@ def _merge_latest(spark: SparkSession, table: str, keys, order):
     return body
 
 
-def run_profile_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
+def profile_changelog(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """The profile table kept by upserts; deletes are stored as tombstones (so an
     older record arriving later cannot bring a profile back) and hidden when read."""
-    folder = shared_folder(spark, "profile_changelog")
-    versions = profiles.profile_versions(replay(spark, tables, "topic_records"))
     order = [F.col("timestamp"), F.col("offset"), F.col("partition")]
-    q = versions.writeStream.queryName("profile_changelog") \
-        .foreachBatch(_merge_latest(spark, f"{folder}/table", ["user_id"], order)) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    cur = read_snapshot(spark, f"{folder}/table").where(~F.col("deleted"))
-    return cur.select("user_id", "region", F.col("timestamp").alias("updated_at"))
+    merge = _merge_latest(spark, f"{folder}/table", ["user_id"], order)
 
+    def current() -> DataFrame:
+        kept = read_snapshot(spark, f"{folder}/table").where(~F.col("deleted"))
+        return kept.select("user_id", "region", F.col("timestamp").alias("updated_at"))
 
-def run_orders_materialized_job(spark: SparkSession, tables: str) -> DataFrame:
+    return Job(writing(profiles.profile_versions(inputs.stream("topic_records")), folder, merge), current)
+
+
+def run_profile_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, profile_changelog)
+
+
+def orders_materialized(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Current order states kept by upserts keyed by order_id (look up with orders.lookup_orders)."""
-    folder = shared_folder(spark, "orders_materialized")
-    rows = replay(spark, tables, "order_events").withWatermark("order_timestamp", "10 seconds") \
-        .select("order_id", "customer_id", F.col("order_status").alias("state"),
-                F.col("order_timestamp").alias("updated_at"))
-    q = rows.writeStream.queryName("orders_materialized") \
-        .foreachBatch(_merge_latest(spark, f"{folder}/table", ["order_id"], [F.col("updated_at"), F.col("state")])) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return read_snapshot(spark, f"{folder}/table")
+    rows = inputs.stream("order_events").select("order_id", "customer_id", F.col("order_status").alias("state"),
+                                                F.col("order_timestamp").alias("updated_at"))
+    merge = _merge_latest(spark, f"{folder}/table", ["order_id"], [F.col("updated_at"), F.col("state")])
+    # The row that ends bounded inputs has no order.
+    return Job(writing(rows.where("order_id is not null"), folder, merge), lambda: read_snapshot(spark, f"{folder}/table"))
+
+
+def run_orders_materialized_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, orders_materialized)
+
+
+# ---- order fulfilment: a table of steps, and alerts from timers -----------
+
+def order_fulfilment(spark: SparkSession, inputs: Inputs, folder: str, as_of: str = orders.FULFILMENT_AS_OF) -> Job:
+    """Times of every order's steps, upserted by order_id; late events correct them."""
+    table = f"{folder}/table"
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        steps = orders.order_steps(batch.where("order_id is not null"))
+        if latest_snapshot_version(spark, table, batch_id) is not None:
+            before = read_snapshot(spark, table, batch_id).join(steps.select("order_id"), "order_id", "left_semi")
+            steps = steps.unionByName(before).groupBy("order_id").agg(*[F.min(c).alias(c) for c in orders.ORDER_STEPS])
+        upsert_snapshot(spark, table, steps, ["order_id"], batch_id)
+
+    return Job(writing(inputs.stream("order_events"), folder, body),
+               lambda: orders.fulfilment_status(read_snapshot(spark, table), as_of))
+
+
+def late_order_alerts(spark: SparkSession, inputs: Inputs, folder: str, delay: str = "10 seconds") -> Job:
+    """One alert per order and missed limit, sent when time is up, whether or not the order is heard of again.
+
+    Events that come more than ``delay`` behind others may miss their order's deadline; the table above corrects itself.
+    """
+    alerts = late_orders(inputs.stream("order_events").withWatermark("order_timestamp", delay))
+    return Job(writing(json_records(alerts, "order_id"), folder, f"{folder}/alerts", fmt="json"),
+               lambda: read_json_records(spark, f"{folder}/alerts", "order_id string, late string, created_at timestamp"),
+               waits=True)
+
+
+def run_order_fulfilment_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs both; returns the table. The alerts lie in a folder of their own."""
+    replayed(spark, tables, late_order_alerts)
+    return replayed(spark, tables, order_fulfilment)
 
 
 # ---- views by region: as-of region at view time, windows upserted when closed
 
-def run_views_by_region_job(spark: SparkSession, tables: str, size: str = "5 minutes",
-                            slide: str = "1 minute") -> DataFrame:
-    folder = shared_folder(spark, "views_by_region")
+def views_by_region(spark: SparkSession, inputs: Inputs, folder: str, size: str = "5 minutes", slide: str = "1 minute") -> Job:
     table = f"{folder}/table"
     size_us = micros(size)
-    web = replay(spark, tables, "web_events").withWatermark("event_timestamp", "5 seconds") \
-        .withColumn("_src", F.lit("view")).withColumn("_ts", F.col("event_timestamp"))
-    prof = replay(spark, tables, "topic_records").where(F.col("topic") == profiles.PROFILE_TOPIC) \
-        .withWatermark("timestamp", "5 seconds").withColumn("_src", F.lit("profile")).withColumn("_ts", F.col("timestamp"))
+    web = inputs.stream("web_events").withColumn("_src", F.lit("view")).withColumn("_ts", F.col("event_timestamp"))
+    prof = inputs.stream("topic_records").where(F.col("topic") == profiles.PROFILE_TOPIC) \
+        .withColumn("_src", F.lit("profile")).withColumn("_ts", F.col("timestamp"))
     web_cols, rec_cols = SCHEMAS["web_events"].fieldNames(), SCHEMAS["topic_records"].fieldNames()
 
     def finalize(job: StagedJob, lo, hi):
@@ -455,18 +557,18 @@ def run_views_by_region_job(spark: SparkSession, tables: str, size: str = "5 min
     write = lambda df, path, batch_id: upsert_snapshot(spark, table, df, ["region", "window_start"], batch_id)
     job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write, source="_src",
                     sources=["view", "profile"])
-    run_until_idle(job.start(web.unionByName(prof, allowMissingColumns=True), "views_by_region"))
-    job.flush()
-    return read_snapshot(spark, table)
+    return staged(job, web.unionByName(prof, allowMissingColumns=True), lambda: read_snapshot(spark, table))
+
+
+def run_views_by_region_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, views_by_region)
 
 
 # ---- topic decoding with a quarantine -------------------------------------
 
-def run_decode_support_tickets_job(spark: SparkSession, tables: str) -> DataFrame:
+def support_tickets(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Valid ticket records to a table, invalid ones (with their raw value) to a quarantine
     table, and the invalid count per micro-batch to a metrics table."""
-    folder = shared_folder(spark, "decode_support_tickets")
-    src = replay(spark, tables, "topic_records")
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -477,28 +579,47 @@ def run_decode_support_tickets_job(spark: SparkSession, tables: str) -> DataFram
             .json(f"{folder}/metrics/batch_id={batch_id}")
         batch.unpersist()
 
-    q = src.writeStream.queryName("decode_tickets").foreachBatch(body) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return spark.read.parquet(f"{folder}/tickets").drop("batch_id")
+    return Job(writing(inputs.stream("topic_records"), folder, body), lambda: spark.read.parquet(f"{folder}/tickets").drop("batch_id"))
+
+
+def run_decode_support_tickets_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, support_tickets)
+
+
+def avro_upgrade(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    """Avro records in the newest version of their schemas; damaged ones go unchanged to a quarantine table.
+
+    Schemas are looked up again for every batch, so new versions count from the next one on.
+    """
+    columns = SCHEMAS["avro_records"].fieldNames()
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        renewed = renew_records(batch, read_registry(inputs.table("avro_records"))).persist()
+        for table, rows in (("records", "damage is null"), ("quarantine", "damage is not null")):
+            renewed.filter(rows).select(*columns).write.mode("overwrite").parquet(f"{folder}/{table}/batch_id={batch_id}")
+        renewed.unpersist()
+
+    return Job(writing(inputs.stream("avro_records"), folder, body), lambda: spark.read.parquet(f"{folder}/records").drop("batch_id"))
+
+
+def run_avro_upgrade_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, avro_upgrade)
 
 
 # ---- chat: requests, replies and response correlation ----------------------
 
+def chat_requests(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    out = chat.prepare_queries(inputs.stream("topic_records"))
+    return Job(writing(out, folder, f"{folder}/requests"), lambda: spark.read.schema(out.schema).parquet(f"{folder}/requests"))
+
+
 def run_prepare_queries_job(spark: SparkSession, tables: str) -> DataFrame:
-    folder = shared_folder(spark, "prepare_queries")
-    out = chat.prepare_queries(replay(spark, tables, "topic_records"))
-    q = out.writeStream.queryName("prepare_queries").format("parquet").option("path", f"{folder}/requests") \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return spark.read.schema(out.schema).parquet(f"{folder}/requests")
+    return replayed(spark, tables, chat_requests)
 
 
-def run_rule_reply_job(spark: SparkSession, tables: str) -> DataFrame:
+def rule_replies(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Conversation log rows appended to a table and replies published as JSON keyed by query_id."""
-    folder = shared_folder(spark, "rule_reply")
-    req = chat.prepare_queries(replay(spark, tables, "topic_records"))
-    log = chat.rule_reply_rows(req)
+    log = chat.rule_reply_rows(chat.prepare_queries(inputs.stream("topic_records")))
 
     def body(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -507,16 +628,16 @@ def run_rule_reply_job(spark: SparkSession, tables: str) -> DataFrame:
                      "query_id").write.mode("overwrite").json(f"{folder}/replies/batch_id={batch_id}")
         batch.unpersist()
 
-    q = log.writeStream.queryName("rule_reply").foreachBatch(body) \
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    run_until_idle(q)
-    return spark.read.parquet(f"{folder}/log").drop("batch_id")
+    return Job(writing(log, folder, body), lambda: spark.read.parquet(f"{folder}/log").drop("batch_id"))
 
 
-def run_correlate_responses_job(spark: SparkSession, tables: str, timeout: str = "300 seconds") -> DataFrame:
+def run_rule_reply_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, rule_replies)
+
+
+def matched_responses(spark: SparkSession, inputs: Inputs, folder: str, timeout: str = "300 seconds") -> Job:
     """Requests and responses from one topic stream; a request's outcome is final (answered
     or timed out) once the watermark passes its record time plus the timeout."""
-    folder = shared_folder(spark, "correlate_responses")
     t_us = micros(timeout)
 
     def finalize(job: StagedJob, lo, hi):
@@ -527,11 +648,12 @@ def run_correlate_responses_job(spark: SparkSession, tables: str, timeout: str =
 
     job = StagedJob(spark, folder, "timestamp", "5 seconds", finalize, source="topic",
                     sources=[chat.INPUT_TOPIC, chat.OUTPUT_TOPIC])
-    src = replay(spark, tables, "topic_records").where(F.col("topic").isin(chat.INPUT_TOPIC, chat.OUTPUT_TOPIC)) \
-        .withWatermark("timestamp", "5 seconds")
-    run_until_idle(job.start(src, "correlate_responses"))
-    job.flush()
-    return spark.read.parquet(job.output).drop("batch_id")
+    src = inputs.stream("topic_records").where(F.col("topic").isin(chat.INPUT_TOPIC, chat.OUTPUT_TOPIC))
+    return staged(job, src, lambda: spark.read.parquet(job.output).drop("batch_id"))
+
+
+def run_correlate_responses_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, matched_responses)
 
 
 # ---- order streams: interval joins and routing ------------------------------
