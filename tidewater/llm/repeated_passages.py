@@ -26,8 +26,10 @@ from tidewater.sources.tables import read_table
 TRIGGERS = 31
 # Bytes of text that a task parses at a time, and rows that it groups at a time.
 PART, ROWS = 2_000_000, 50_000
-# Triggers of more than one in a million phrases, counted in one of 64 documents, are split by window.
-SAMPLE, SHARE, FEWEST = 64, 1e-6, 8
+# Triggers of more than one in a million phrases, counted in one of 64 documents, are split by window,
+# unless a task can group all their phrases at a time.
+SAMPLE, SHARE = 64, 1e-6
+FEWEST = ROWS // SAMPLE
 
 MIX, MULTIPLY = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
