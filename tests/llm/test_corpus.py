@@ -274,6 +274,48 @@ def test_languages_are_told_apart(spark):
     assert right >= 195
 
 
+PROSE = {
+    "de": "Der alte Fischer ging am frühen Morgen zum Hafen und sah, dass sein Boot nicht mehr dort lag. Die Leute sagten ihm, "
+          "ein starker Wind habe es in der Nacht hinaus auf das Meer getrieben, und niemand wisse, wohin es gefahren sei.",
+    "en": "The old fisherman walked to the harbour early in the morning and saw that his boat was no longer there. People told him "
+          "that a strong wind had driven it out to sea during the night, and that nobody knew where it had gone.",
+    "es": "El viejo pescador fue al puerto por la mañana temprano y vio que su barco ya no estaba allí. La gente le dijo que un "
+          "viento fuerte lo había llevado hacia el mar durante la noche, y que nadie sabía adónde había ido.",
+    "fr": "Le vieux pêcheur est allé au port tôt le matin et a vu que son bateau n'était plus là. Les gens lui ont dit qu'un vent "
+          "fort l'avait poussé vers la mer pendant la nuit, et que personne ne savait où il était parti.",
+    "it": "Il vecchio pescatore andò al porto la mattina presto e vide che la sua barca non era più lì. La gente gli disse che un "
+          "vento forte l'aveva spinta verso il mare durante la notte, e che nessuno sapeva dove fosse finita.",
+    "ru": "Старый рыбак рано утром пошёл в гавань и увидел, что его лодки там больше нет. Люди сказали ему, что ночью сильный "
+          "ветер унёс её в море, и никто не знает, куда она уплыла.",
+}
+
+
+def test_pipeline_drops_unknown_languages(spark):
+    r = random.Random(7)
+    some = lambda k: " ".join(r.choices(PROSE[k].split(), k=40))
+    rows = [(i, some(k), k, "web", 1) for i, k in enumerate(list(PROSE) * 20)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(x.doc_id for x in kept) == [i for i, _, k, *_ in rows if k not in ("it", "ru")]
+
+
+def test_long_pages_lose_their_markup_in_one_pass():
+    strip = lambda page: language.MARKUP.sub(b"", page)
+    assert strip(b"a<p class='x'>b</p><SCRIPT>if (1 < 2)</script >c<!-- <p> -->d 1 < 2<br") == b"abcd 1 < 2"
+    for part in (b"<script ", b"<!-- ", b"<p ", b"</script "):
+        assert strip(b"a" + part * 300_000) == b"a"
+
+
+def test_places_of_many_secrets_in_a_long_text(spark):
+    # Keys made up for the test.
+    text = "é ".join(f"{hashlib.md5(str(i).encode()).hexdigest()}, token={i:08}" for i in range(20_000))
+    df = spark.createDataFrame([(1, text), (2, text[:45]), (3, "none")], "doc_id int, text string")
+    for kind, pattern, least in secret_scan.FORMS:
+        found = df.select("doc_id", secret_scan.spans(F.col("text"), kind, pattern, least).alias("s")).collect()
+        expected = {1: [m.span() for m in re.finditer(pattern, text) if len(m[2]) >= least],
+                    2: [m.span() for m in re.finditer(pattern, text[:45]) if len(m[2]) >= least], 3: []}
+        assert {x.doc_id: [(s.start, s.end) for s in x.s] for x in found} == expected
+
+
 def test_held_out_accuracy(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = {r.doc_id: r for r in spark.read.parquet(f"{data}/labels.parquet").collect()}

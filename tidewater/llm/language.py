@@ -5,11 +5,16 @@ how often pages in that language declare the language code that this one declare
 how common the language is on its host. A host's shares are drawn towards those of
 its address suffix, and these towards the shares over all records, the more so the fewer
 records there are. All shares come from grouped sums over the whole table.
+
+A text may also be in none of the known languages. These differ from each other by a known
+measure, and a text that fits each of them about as badly as their texts fit one another
+counts as "other", which then takes part like a language in all further evidence.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +25,11 @@ from tidewater.llm.texts import let, map_texts, stored
 from tidewater.sources.tables import read_table
 
 SLOTS = 4096  # hashed sequences of three bytes
-MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+OTHER = "other"
+# A long text's likelihood counts as that of so many sequences, since neighbours depend on each other.
+MOST = 60
+# Scripts, comments and tags. As in browsers, those that nothing closes reach to the end of the page.
+MARKUP = re.compile(rb"(?is)<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<[/!?a-z][^>]*(?:>|\Z)")
 
 
 def sequences(text: bytes | None) -> np.ndarray:
@@ -34,12 +43,11 @@ def sequences(text: bytes | None) -> np.ndarray:
     return np.bincount(h[letter[1:-1]], minlength=SLOTS)
 
 
-def sequence_shares(labelled: DataFrame, languages: list[str], text_col: str = "text",
-                    lang_col: str = "lang") -> np.ndarray:
-    """Log shares of byte triples per language, from all texts whose language is given.
+def sum_texts(labelled: DataFrame, languages: list[str], size: int, measure: Callable[[bytes | None, int], np.ndarray],
+              text_col: str = "text", lang_col: str = "lang") -> np.ndarray:
+    """Sums per language of ``size`` numbers that ``measure`` takes of each text whose language is given.
 
-    Each task sums its texts; what reaches the driver is one number per language and slot.
-    A language without texts is as good as ruled out.
+    Each task sums its texts; what reaches the driver is one number per language and place.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")) \
         .filter(F.col("lang").isin(languages))
@@ -48,13 +56,19 @@ def sequence_shares(labelled: DataFrame, languages: list[str], text_col: str = "
         sums = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary()).to_pylist()):
-                sums[lang] = sums.get(lang, 0) + sequences(text)
+                sums[lang] = sums.get(lang, 0) + measure(text, languages.index(lang))
         for lang, counts in sums.items():
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * SLOTS, "slot": np.arange(SLOTS), "n": counts.astype(np.int64)})
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * size, "slot": np.arange(size), "n": counts.astype(np.float64)})
 
-    table = np.zeros((len(languages), SLOTS))
-    for row in rows.mapInArrow(run, "lang string, slot bigint, n bigint").groupBy("lang", "slot").agg(F.sum("n")).collect():
+    table = np.zeros((len(languages), size))
+    for row in rows.mapInArrow(run, "lang string, slot bigint, n double").groupBy("lang", "slot").agg(F.sum("n")).collect():
         table[languages.index(row[0]), row[1]] += row[2]
+    return table
+
+
+def sequence_shares(labelled: DataFrame, languages: list[str]) -> np.ndarray:
+    """Log shares of byte triples per language. A language without texts is as good as ruled out."""
+    table = sum_texts(labelled, languages, SLOTS, lambda text, _: sequences(text))
     # Sequences that a language's texts lack get a part of their share over all languages.
     overall = table.sum(axis=0) + 0.5
     absent = table.sum(axis=1, keepdims=True) == 0
@@ -62,6 +76,36 @@ def sequence_shares(labelled: DataFrame, languages: list[str], text_col: str = "
     return np.where(absent & ~absent.all(), -50.0, np.log(table / table.sum(axis=1, keepdims=True)))
 
 
+def least_fits(labelled: DataFrame, languages: list[str], log_shares: np.ndarray) -> np.ndarray:
+    """Per language the mean log share of its sequences below which a text is in another language.
+
+    It lies nine tenths of the way from what the language's own texts reach to what those of its nearest neighbour
+    do, and at least three standard deviations below the own texts, so that unusual and mixed ones stay.
+    """
+    size = len(languages)
+
+    def fit(text: bytes | None, own: int) -> np.ndarray:
+        counts = sequences(text)
+        fits = log_shares @ counts / max(counts.sum(), 1)
+        return min(counts.sum(), MOST) * np.array([*fits, fits[own] ** 2, 1.0])
+
+    sums = sum_texts(labelled, languages, size + 2, fit)
+    weight = sums[:, -1]
+    means = sums[:, :size] / np.maximum(weight, 1)[:, None]  # row: whose texts; column: by whose shares
+    own = np.diag(means).copy()
+    others = np.where((weight == 0)[:, None] | np.eye(size, dtype=bool), -np.inf, means)
+    nearest = np.maximum(others.max(axis=0), log_shares.mean(axis=1))
+    # A few texts say little about the spread, so it starts from that of five texts with a deviation of one.
+    spread = np.sqrt((np.maximum(sums[:, size] - weight * own ** 2, 0) + 5 * MOST) / (weight + 5 * MOST))
+    return np.minimum(0.1 * own + 0.9 * nearest, own - 3 * spread)
+
+
+def learn(labelled: DataFrame, languages: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``identify`` needs to know of the languages, from all texts whose language is given."""
+    log_shares = sequence_shares(labelled, languages)
+    return log_shares, least_fits(labelled, languages, log_shares)
+
+
 def shares(scores: Column) -> Column:
     """Probabilities from log scores."""
     return let(F.array_max(scores), lambda top: let(
@@ -69,18 +113,18 @@ def shares(scores: Column) -> Column:
         lambda e: F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda a, y: a + y))))
 
 
-def identify(records: DataFrame, model: np.ndarray, languages: list[str], id_col: str, text_col: str,
-             declared_col: str, host_col: str, markup: bool = False, most: int = 60, weight: float = 5.0) -> DataFrame:
-    """The most probable language of every record.
+def identify(records: DataFrame, model: tuple[np.ndarray, np.ndarray], languages: list[str], id_col: str, text_col: str,
+             declared_col: str, host_col: str, markup: bool = False, weight: float = 5.0) -> DataFrame:
+    """The most probable language of every record, or "other".
 
-    A long text's likelihood counts as that of ``most`` letter sequences, since neighbours
-    depend on each other; ``weight`` is how many records a wider group's shares count for.
+    ``weight`` is how many records a wider group's shares count for.
 
     One row per input row, repeated rows included: the id column, ``declared``, ``host``,
     ``n_letters``, ``language`` and ``probability``. A text without letters is judged by the
     other evidence alone. Null codes and hosts each form a group like any other value.
     """
-    size = len(languages)
+    classes = [*languages, OTHER]
+    size = len(classes)
     shared = records.sparkSession.sparkContext.broadcast(model)
     rows = records.select(F.col(id_col).alias("id"), F.lower(F.coalesce(declared_col, F.lit(""))).alias("declared"),
                           F.lower(F.coalesce(host_col, F.lit(""))).alias("host"), F.col(text_col).alias("text"))
@@ -88,8 +132,10 @@ def identify(records: DataFrame, model: np.ndarray, languages: list[str], id_col
     def run(texts):
         counts = [sequences(MARKUP.sub(b" ", t) if markup and t else t) for t in texts]
         n = [int(c.sum()) for c in counts]
-        return {"n_letters": n, "text_score": [(shared.value @ c * (min(k, most) / max(k, 1))).tolist()
-                                               for c, k in zip(counts, n)]}
+        log_shares, least = shared.value
+        fits = [log_shares @ c / max(k, 1) for c, k in zip(counts, n)]
+        return {"n_letters": n, "text_score": [(np.append(f, least[(f - least).argmax()]) * min(k, MOST)).tolist()
+                                               for f, k in zip(fits, n)]}
 
     scored = stored(map_texts(rows, ["id", "declared", "host"], "text", run,
                               {"n_letters": "bigint", "text_score": "array<double>"}), "text_scores")
@@ -110,7 +156,7 @@ def identify(records: DataFrame, model: np.ndarray, languages: list[str], id_col
     fused = (scored.join(hosts, "host").join(codes, "declared")
              .withColumn("p", shares(plus(plus(F.col("text_score"), F.col("host_score")), F.col("code_score")))))
     best = let(F.col("p"), lambda p: F.struct(F.array_max(p).alias("probability"), F.element_at(
-        F.array(*map(F.lit, languages)), F.array_position(p, F.array_max(p)).cast("int")).alias("language")))
+        F.array(*map(F.lit, classes)), F.array_position(p, F.array_max(p)).cast("int")).alias("language")))
     return (fused.withColumn("best", best)
             .select(F.col("id").alias(id_col), "declared", "host", "n_letters", "best.language", "best.probability"))
 
@@ -120,13 +166,13 @@ LANGUAGES = ["de", "en", "es", "fr"]
 
 def identify_documents(docs: DataFrame, languages: list[str] = LANGUAGES) -> DataFrame:
     """Language of every document: ``lang`` is its declared code, ``source`` stands for the host."""
-    return identify(docs, sequence_shares(docs, languages), languages, "doc_id", "text", "lang", "source")
+    return identify(docs, learn(docs, languages), languages, "doc_id", "text", "lang", "source")
 
 
 def run_page_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every web page, with letter sequences learned from all documents."""
     pages = spark.read.parquet(f"{tables}/pages.parquet").select(
-        "page_id", "html", F.regexp_extract("html", r"(?i)<html[^>]*\blang\s*=\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
+        "page_id", "html", F.regexp_extract("html", r"(?i)<html[^<>]*\blang\s*=\s*[\"']?([A-Za-z]+)", 1).alias("declared"),
         F.regexp_extract("url", r"^[A-Za-z]+://([^/:?#]+)", 1).alias("host"))
-    model = sequence_shares(read_table(spark, tables, "documents"), LANGUAGES)
+    model = learn(read_table(spark, tables, "documents"), LANGUAGES)
     return identify(pages, model, LANGUAGES, "page_id", "html", "declared", "host", markup=True)

@@ -57,24 +57,39 @@ CLASSES = (20, 24, 32, 48, 96)
 STEPS, LAST = 8, 240
 
 
+def sums_before(values: Column) -> Column:
+    """The sum of all numbers before each one of a non-empty array.
+
+    Appending copies an array, so the sums are built in blocks: short arrays are copied, never the long one.
+    """
+    def running(a: Column) -> Column:
+        zero = F.array(F.lit(0).cast("bigint"))
+        return F.aggregate(a, zero, lambda s, x: F.array_append(s, F.element_at(s, -1) + x))
+
+    def joined(width: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(values), width)
+        blocks = F.transform(firsts, lambda first: running(F.slice(values, first, width)))
+        return let(blocks, lambda blocks: F.flatten(F.zip_with(
+            blocks, F.slice(running(F.transform(blocks, lambda b: F.element_at(b, -1))), 1, F.size(blocks)),
+            lambda block, before: F.transform(F.slice(block, 1, F.size(block) - 1), lambda x: x + before))))
+
+    return let(F.ceil(F.sqrt(F.size(values))).cast("int"), joined)
+
+
 def spans(text: Column, kind: str, pattern: str, least: int) -> Column:
     """Places where a two-part pattern matches, in characters from 0, if its second part is long enough."""
     marked = F.regexp_replace(F.translate(text, OPEN + MIDDLE + CLOSE, "!!!"), F.lit(pattern),
                               F.lit(f"{OPEN}$1{MIDDLE}$2{CLOSE}"))
-    zero = F.lit(0).cast("bigint")
-    state = F.struct(zero.alias("at"), zero.alias("part"), zero.alias("start"), F.array().cast(SPAN).alias("found"))
-
-    def step(s: Column, piece: Column) -> Column:
-        end = s["at"] + F.char_length(piece)
-        span = F.struct(s["start"].alias("start"), end.alias("end"), F.lit(kind).alias("kind"), piece.alias("value"))
-        return F.struct(end.alias("at"), (s["part"] + 1).alias("part"),
-                        F.when(s["part"] % 3 == 1, s["at"]).otherwise(s["start"]).alias("start"),
-                        F.when((s["part"] % 3 == 2) & (F.char_length(piece) >= least), F.array_append(s["found"], span))
-                        .otherwise(s["found"]).alias("found"))
-
-    pieces = F.split(marked, f"[{OPEN}{MIDDLE}{CLOSE}]")
-    found = F.aggregate(pieces, state, step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
+
+    def matches(pieces: Column, at: Column) -> Column:
+        # Each match adds three pieces: what lies before it, its first and its second part.
+        return F.transform(F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(3)), lambda i: F.struct(
+            F.get(at, i).alias("start"), F.get(at, i + 2).alias("end"), F.lit(kind).alias("kind"), F.get(pieces, i + 1).alias("value")))
+
+    found = let(F.split(marked, f"[{OPEN}{MIDDLE}{CLOSE}]"), lambda pieces: let(
+        sums_before(F.transform(pieces, lambda piece: F.char_length(piece).cast("bigint"))), lambda at: matches(pieces, at)))
+    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.char_length(s["value"]) >= least)).otherwise(
+        F.array().cast(SPAN))
 
 
 def log_tail(z: Column) -> Column:
