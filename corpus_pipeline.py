@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 from tidewater.llm.decontamination import CONTAMINATED, find_passages
-from tidewater.llm.language import identify_documents
+from tidewater.llm.language import OTHER, identify_documents
 from tidewater.llm.near_duplicates import link_duplicates
 from tidewater.llm.secret_scan import redact
 from tidewater.llm.texts import only_ids, stored
@@ -28,8 +28,9 @@ from tidewater.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without letters and those in no language that the evidence agrees on."""
-    return only_ids(docs, identify_documents(docs).filter("n_letters > 0 and probability >= 0.5"))
+    """Drop documents without letters, in an unknown language or in none that the evidence agrees on."""
+    known = (F.col("n_letters") > 0) & (F.col("language") != OTHER) & (F.col("probability") >= 0.5)
+    return only_ids(docs, identify_documents(docs).filter(known))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
