@@ -13,7 +13,7 @@ from tidewater.plans import apps, fraud, profiles
 from tidewater.sources.tables import read_table, stream_table
 from tidewater.sources.topics import is_object, parsed, string_field
 from tidewater.streaming import jobs
-from tidewater.streaming.runner import KeyedUpsertJob, StagedJob, run_until_idle, upsert_snapshot
+from tidewater.streaming.runner import KeyedUpsertJob, StagedJob, find_snapshot, read_snapshot, run_until_idle, upsert_snapshot
 
 
 def split(spark, source, folder, name, time, files):
@@ -100,3 +100,28 @@ def test_repeated_batch_sees_the_table_before_it(spark, tmp_path):
             assert job.current(1).first().v == "old" and job.current().first().v == "new"
     with pytest.raises(FileNotFoundError):
         job.current(0)
+
+
+def test_upserts_rewrite_only_the_buckets_they_touch(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = lambda pairs: spark.createDataFrame(pairs, "k string, n long")
+    summed = lambda df: df.groupBy("k").agg(F.sum("n").alias("n"))
+    expected = {f"k{i}": i for i in range(200)} | {None: 5}
+    upsert_snapshot(spark, table, rows(list(expected.items())), ["k"], 0)
+    first = find_snapshot(spark, table)
+    upsert_snapshot(spark, table, rows([("k7", 1), ("k7", 2), (None, 1)]), ["k"], 1, summed)
+    second = find_snapshot(spark, table)
+    moved = [b for b, path in second.paths.items() if path != first.paths.get(b)]
+    assert len(first.paths) == 16 and 1 <= len(moved) <= 2
+    assert sum(p.is_dir() for p in (tmp_path / "table" / "v=1").glob("_bucket=*")) == len(moved)
+    content = lambda below=None: {r.k: r.n for r in read_snapshot(spark, table, below).collect()}
+    assert content() == expected | {"k7": 10, None: 6} and content(1) == expected
+    # The same version again, then one without changes.
+    upsert_snapshot(spark, table, rows([("k7", 1), ("k7", 2), (None, 1)]), ["k"], 1, summed)
+    upsert_snapshot(spark, table, rows([]), ["k"], 2)
+    assert content() == expected | {"k7": 10, None: 6}
+
+
+def test_keyed_table_without_rows_keeps_its_columns(spark, tmp_path):
+    upsert_snapshot(spark, str(tmp_path), spark.createDataFrame([], "k string, n long"), ["k"], 0)
+    assert read_snapshot(spark, str(tmp_path)).columns == ["k", "n"]

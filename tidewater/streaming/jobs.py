@@ -31,8 +31,7 @@ from tidewater.sources.connectors import decode_json, read_topic
 from tidewater.sources.tables import EVENT_TIME, SCHEMAS, path_status, read_table
 from tidewater.streaming.deadlines import late_orders
 from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records,
-                                        latest_snapshot_version, read_json_records, read_snapshot, replay,
-                                        run_until_idle, upsert_snapshot)
+                                        read_json_records, read_snapshot, replay, run_until_idle, upsert_snapshot)
 
 SENTINEL_TIME = "2100-01-01 00:00:00+00:00"
 
@@ -172,14 +171,8 @@ def order_etl_batch(spark: SparkSession, customers: DataFrame, products: DataFra
         issues = orders.data_quality_issues(e)
         json_records(issues, "order_id").write.mode("overwrite").json(f"{folder}/issues/batch_id={batch_id}")
         clean = orders.clean_orders(e)
-        try:
-            current = read_snapshot(spark, warehouse)
-            candidates = current.join(clean.select("order_id").distinct(), "order_id", "left_semi") \
-                .unionByName(clean)
-        except FileNotFoundError:
-            candidates = clean
-        latest = keep_last(candidates, ["order_id"], [F.col("order_timestamp"), F.col("order_status")])
-        upsert_snapshot(spark, warehouse, latest, ["order_id"], batch_id)
+        upsert_snapshot(spark, warehouse, clean, ["order_id"], batch_id, lambda rows: keep_last(
+            rows, ["order_id"], [F.col("order_timestamp"), F.col("order_status")]))
         e.unpersist()
     return on_batch
 
@@ -465,12 +458,7 @@ def run_anomalous_users_job(spark: SparkSession, tables: str) -> DataFrame:
 def _merge_latest(spark: SparkSession, table: str, keys, order):
     """foreachBatch body: keep, per key, the newest of the stored row and the batch's rows."""
     def body(batch: DataFrame, batch_id: int) -> None:
-        try:
-            cur = read_snapshot(spark, table).join(batch.select(*keys).distinct(), keys, "left_semi")
-            cand = cur.unionByName(batch)
-        except FileNotFoundError:
-            cand = batch
-        upsert_snapshot(spark, table, keep_last(cand, keys, order), keys, batch_id)
+        upsert_snapshot(spark, table, batch, keys, batch_id, lambda rows: keep_last(rows, keys, order))
     return body
 
 
@@ -511,11 +499,8 @@ def order_fulfilment(spark: SparkSession, inputs: Inputs, folder: str, as_of: st
     table = f"{folder}/table"
 
     def body(batch: DataFrame, batch_id: int) -> None:
-        steps = orders.order_steps(batch.where("order_id is not null"))
-        if latest_snapshot_version(spark, table, batch_id) is not None:
-            before = read_snapshot(spark, table, batch_id).join(steps.select("order_id"), "order_id", "left_semi")
-            steps = steps.unionByName(before).groupBy("order_id").agg(*[F.min(c).alias(c) for c in orders.ORDER_STEPS])
-        upsert_snapshot(spark, table, steps, ["order_id"], batch_id)
+        upsert_snapshot(spark, table, orders.order_steps(batch.where("order_id is not null")), ["order_id"], batch_id,
+                        lambda rows: rows.groupBy("order_id").agg(*[F.min(c).alias(c) for c in orders.ORDER_STEPS]))
 
     return Job(writing(inputs.stream("order_events"), folder, body),
                lambda: orders.fulfilment_status(read_snapshot(spark, table), as_of))

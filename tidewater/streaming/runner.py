@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tidewater.functions.time import micros
 from tidewater.operators.sessions import null_safe_join
@@ -152,44 +155,81 @@ def band(col_us, lo: int | None, hi: int | None):
     return cond
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """One version of a keyed table: the folder that holds each hash bucket's current rows."""
+
+    schema: StructType
+    buckets: int
+    paths: dict[int, str]
+
+    def rows(self, spark: SparkSession, buckets: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets only."""
+        chosen = self.paths if buckets is None else [b for b in buckets if b in self.paths]
+        if not chosen:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*(self.paths[b] for b in chosen))
+
+
 def upsert_snapshot(spark: SparkSession, folder: str, changes: DataFrame, keys: Sequence[str],
-                    version: int) -> None:
-    """Replace the rows of ``changes``' keys in a versioned Parquet snapshot.
+                    version: int, merge: Callable[[DataFrame], DataFrame] | None = None, buckets: int = 16) -> None:
+    """Replace the rows of ``changes``' keys in a versioned Parquet table.
+
+    With ``merge``, the stored rows of these keys and the changes go through it together, and
+    what it returns takes their place.
 
-    The new version is the previous one minus the changed keys, plus the
-    changed rows; writing version N twice gives the same table, so a
-    replayed micro-batch does no harm.
+    Rows lie in hash buckets of their keys, and a version writes anew only the buckets that its
+    changes fall into; the others stay where an earlier version wrote them. One task writes a bucket, so
+    ``buckets`` should grow with the table; it is fixed by the first version. Writing version N twice gives the
+    same table, so a replayed micro-batch does no harm.
     """
-    prev = latest_snapshot_version(spark, folder, below=version)
-    if prev is None:
-        merged = changes
-    else:
-        old = spark.read.parquet(f"{folder}/v={prev}")
-        touched = changes.select(*keys).distinct()
-        kept = null_safe_join(old, touched.withColumn("_hit", F.lit(True)), list(keys), "left") \
-            .where(F.col("_hit").isNull()).drop("_hit")
-        merged = kept.unionByName(changes)
-    merged.write.mode("overwrite").parquet(f"{folder}/v={version}")
-    spark.createDataFrame([(version,)], "v long").write.mode("overwrite").json(f"{folder}/_versions/v={version}")
-
-
-def latest_snapshot_version(spark: SparkSession, folder: str, below: int | None = None) -> int | None:
-    """Newest committed version (one marker row per version under ``_versions``)."""
+    before = find_snapshot(spark, folder, below=version)
+    buckets = before.buckets if before else buckets
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets)).alias("_bucket")
+    changes = changes.persist()
+    try:
+        touched = [r["_bucket"] for r in changes.select(bucket).distinct().collect()]
+        if before:
+            marked = changes.select(*keys).distinct().withColumn("_hit", F.lit(True))
+            stored = null_safe_join(before.rows(spark, touched), marked, list(keys), "left")
+            others, same = (stored.where(c).drop("_hit") for c in ("_hit is null", "_hit is not null"))
+            merged = others.unionByName(merge(same.unionByName(changes)) if merge else changes)
+        else:
+            merged = merge(changes) if merge else changes
+        merged.select("*", bucket).repartition("_bucket").write.partitionBy("_bucket").mode("overwrite") \
+            .parquet(f"{folder}/v={version}")
+    finally:
+        changes.unpersist()
+    # A version without changes still tells the table's columns.
+    marks = [(version, b, buckets, merged.schema.json()) for b in touched or [None]]
+    spark.createDataFrame(marks, MARKS).coalesce(1).write.mode("overwrite").json(f"{folder}/_versions/v={version}")
+
+
+MARKS = "version long, bucket int, buckets int, columns string"
+
+
+def find_snapshot(spark: SparkSession, folder: str, below: int | None = None) -> Snapshot | None:
+    """The newest version of a keyed table, or the newest before version ``below``; None if there is none."""
     if path_status(spark, f"{folder}/_versions") is None:
         return None
-    marks = spark.read.schema("v long").json(f"{folder}/_versions")
+    marks = spark.read.schema(MARKS).json(f"{folder}/_versions")
     if below is not None:
-        marks = marks.where(F.col("v") < below)
-    row = marks.agg(F.max("v").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+        marks = marks.where(F.col("version") < below)
+    newest = marks.groupBy("bucket").agg(F.max(F.struct("version", "buckets", "columns")).alias("m")) \
+        .select("bucket", "m.*").collect()  # one row per bucket
+    if not newest:
+        return None
+    last = max(newest, key=lambda r: r["version"])
+    return Snapshot(StructType.fromJson(json.loads(last["columns"])), last["buckets"], {
+        r["bucket"]: f"{folder}/v={r['version']}/_bucket={r['bucket']}" for r in newest if r["bucket"] is not None})
 
 
 def read_snapshot(spark: SparkSession, folder: str, below: int | None = None) -> DataFrame:
-    """The newest version of a snapshot, or the newest before version ``below``."""
-    v = latest_snapshot_version(spark, folder, below)
-    if v is None:
+    """All rows of a keyed table's newest version, or of the newest before version ``below``."""
+    found = find_snapshot(spark, folder, below)
+    if found is None:
         raise FileNotFoundError(f"no snapshot under {folder}")
-    return spark.read.parquet(f"{folder}/v={v}")
+    return found.rows(spark)
 
 
 class KeyedUpsertJob(StagedJob):
