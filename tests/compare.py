@@ -11,7 +11,8 @@ import pandas as pd
 
 TABLES = ["customer_accounts", "product_catalog", "warehouses", "devices", "sensor_thresholds",
           "payment_transactions", "web_events", "order_events", "app_metrics", "inventory_moves",
-          "sensor_readings", "topic_records", "embeddings", "documents", "position_reports", "help_chunks"]
+          "sensor_readings", "topic_records", "embeddings", "documents", "position_reports", "help_chunks",
+          "payment_outcomes"]
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
@@ -37,7 +38,7 @@ def _norm_col(s: pd.Series) -> pd.Series:
         if len(non_null) and hasattr(non_null.iloc[0], "tzinfo") and not isinstance(non_null.iloc[0], str):
             return pd.to_datetime(s, utc=True).dt.tz_localize(None).astype("datetime64[us]")
     if pd.api.types.is_bool_dtype(s):
-        return s.astype("object")
+        return s.astype("object").where(s.notna(), None)
     if pd.api.types.is_integer_dtype(s) or pd.api.types.is_float_dtype(s):
         return s.astype("float64")
     return s

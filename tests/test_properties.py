@@ -1,7 +1,10 @@
 """Chunked operators against brute-force versions on random small inputs."""
 
 import datetime as dt
+import statistics
+from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -87,9 +90,13 @@ def test_asof_join_matches_brute_force(spark, facts, versions):
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from(["u", "w"]), st.integers(0, 3 * 86400), st.integers(1, 50)),
                 min_size=1, max_size=25))
-def test_trailing_counts_match_brute_force(spark, rows):
-    df = spark.createDataFrame([(i, k, at(o), float(v)) for i, (k, o, v) in enumerate(rows)],
-                               "id int, k string, t timestamp, v double")
-    got = {r.id: r.cnt_h for r in trailing_stats(df, ["k"], "t", "v", {"h": "2 hours"}, chunk="1 day").collect()}
-    want = {i: sum(1 for k2, o2, _ in rows if k2 == k and o - 7200 < o2 <= o) for i, (k, o, _) in enumerate(rows)}
-    assert got == want
+def test_trailing_statistics_match_brute_force(spark, rows):
+    df = spark.createDataFrame([(i, k, at(o), Decimal(v) / 100) for i, (k, o, v) in enumerate(rows)],
+                               "id int, k string, t timestamp, v decimal(10,2)")
+    got = trailing_stats(df, "id", ["k"], "t", "v", {"h": "2 hours"}).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        k, o, _ = rows[r.id]
+        seen = [v / 100 for k2, o2, v in rows if k2 == k and o - 7200 < o2 <= o]
+        assert (r.cnt_h, r.mean_h) == (len(seen), pytest.approx(statistics.mean(seen)))
+        assert r.std_h == (pytest.approx(statistics.stdev(seen), abs=1e-12) if len(seen) > 1 else None)

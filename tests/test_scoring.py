@@ -1,28 +1,33 @@
-"""Fraud model held-out quality and the location fence against a brute-force check."""
+"""Fraud model against the alert rules on later payments, and the location fence against a brute-force check."""
 
 import os
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tidewater.plans import scoring
+from tidewater.plans import fraud, scoring
 from tidewater.sources.tables import read_table
 
 
-def test_fraud_model_beats_chance_on_held_out_rows(spark):
-    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    pay = read_table(spark, tables, "payment_transactions")
-    feats = scoring.payment_features(pay)
-    labels = scoring.rule_labels(pay, read_table(spark, tables, "customer_accounts"))
-    model = scoring.train_fraud_model(feats, labels)
-    test = feats.join(labels, "transaction_id", "left").fillna(0, subset=["label"]).where(scoring.held_out(feats))
-    pred = model.transform(test).withColumn("label", F.col("label").cast("double"))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(pred)
-    assert auc > 0.6
+def test_fraud_model_finds_more_than_the_rules(spark):
+    """Trained on the first two thirds, it catches more fraud among later payments with as many alerts."""
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pay, outcomes = (read_table(spark, tables, t) for t in ("payment_transactions", "payment_outcomes"))
+    feats = scoring.model_features(pay, outcomes).checkpoint()
+    at = F.unix_micros("transaction_time")
+    split = feats.select(F.percentile(at, 2 / 3)).first()[0]
+    # An outcome decided later than the split wasn't there to learn from.
+    decided = outcomes.where(F.unix_micros("decided_at") < split).select("transaction_id")
+    model = scoring.train_fraud_model(feats.where(at < split).join(decided, "transaction_id", "left_semi"))
+    later = feats.where((at >= split) & F.col("confirmed_fraud").isNotNull()).select("transaction_id", "confirmed_fraud")
+    alerts = later.join(fraud.fraud_alerts(pay, read_table(spark, tables, "customer_accounts")), "transaction_id")
+    by_rules, sent = alerts.agg(F.count_if("confirmed_fraud"), F.count("*")).first()
     scored = scoring.score_transactions(feats, model)
-    assert scored.count() == feats.count()
-    assert scored.where((F.col("fraud_score") < 0) | (F.col("fraud_score") > 1)).count() == 0
+    assert scored.count() == feats.count() == pay.select("transaction_id").distinct().count()
+    assert scored.where(~F.col("fraud_score").between(0, 1)).count() == 0
+    best = later.join(scored, "transaction_id").orderBy(F.desc("fraud_score"), "transaction_id").limit(sent)
+    assert best.where("confirmed_fraud").count() > 1.2 * by_rules > 0
+    flagged = later.join(scored.where("flagged"), "transaction_id").agg(F.count_if("confirmed_fraud"), F.count("*")).first()
+    assert flagged[0] / flagged[1] > 2 * by_rules / sent
 
 
 def test_geofence_matches_brute_force(spark):

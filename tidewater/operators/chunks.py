@@ -58,3 +58,33 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], ts: str, value: Column, o
                .withColumn("_carried", best("_m").over(chunks_passed)).drop("_m"))
     d = null_safe_join(d.withColumn("_near", best("_v").over(passed)), carried, [*keys, "_c"])
     return d.withColumn(out, F.coalesce("_near", "_carried")).drop("_c", "_v", "_near", "_carried")
+
+
+def totals_before(moments: DataFrame, events: DataFrame, keys: Sequence[str], at: str, sums: Sequence[str] = (),
+                  latest: Sequence[str] = (), chunk: str = "1 day") -> DataFrame:
+    """Add to each moment what its key's events came to before it.
+
+    ``at`` is a whole number of microseconds in both tables; an event at the same one doesn't count. Columns of
+    ``events`` named in ``sums`` are added up (0 without events), of those in ``latest`` the greatest is taken.
+    A null key has no events.
+
+    Each chunk of a key's timeline is passed once, and one row per chunk carries the totals on to later ones, so
+    the work grows with the rows, however many of them a key has. Differences of two moments' totals are the totals
+    of the time between; sum whole numbers or decimals to keep these exact.
+    """
+    keys, totals = list(keys), {**dict.fromkeys(sums, F.sum), **dict.fromkeys(latest, F.max)}
+    known = F.expr(" and ".join(f"`{k}` is not null" for k in keys))
+    zero = {c: F.lit(0) for c in sums}
+    line = (moments.where(known).withColumn("_asked", F.lit(True))
+            .unionByName(events.where(known).select(*keys, at, *totals), allowMissingColumns=True)
+            .withColumn("_c", F.floor(F.col(at) / F.lit(micros(chunk))).cast("long")))
+    earlier = Window.partitionBy(*keys, "_c").orderBy(at).rangeBetween(Window.unboundedPreceding, -1)
+    chunks_before = Window.partitionBy(*keys).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (line.groupBy(*keys, "_c").agg(*[how(c).alias(c) for c, how in totals.items()])
+               .select(*keys, "_c", *[how(c).over(chunks_before).alias(f"_carried_{c}") for c, how in totals.items()]))
+    found = line.withColumns({c: how(c).over(earlier) for c, how in totals.items()}).where("_asked").join(carried, [*keys, "_c"])
+    both = {c: F.coalesce(c, zero[c]) + F.coalesce(f"_carried_{c}", zero[c]) if c in zero else F.greatest(c, f"_carried_{c}")
+            for c in totals}
+    found = found.select(*moments.columns, *[both[c].alias(c) for c in totals])
+    keyless = moments.where(~known).select("*", *[zero.get(c, F.lit(None)).cast(found.schema[c].dataType).alias(c) for c in totals])
+    return found.unionByName(keyless)

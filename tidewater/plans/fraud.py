@@ -61,13 +61,13 @@ def duplicate_transactions(payments: DataFrame, within: str = DUPLICATE_WITHIN)
 
 
 def rolling_transaction_features(payments: DataFrame, horizons: dict | None = None,
-                                 chunk: str = "7 days") -> DataFrame:
+                                 chunk: str = "1 day") -> DataFrame:
     """Per payment, the user's trailing count, mean and sample deviation of
     amounts over each horizon; the trailing set is (t - h, t]."""
     horizons = horizons or {"1h": "1 hour", "24h": "24 hours"}
     p = distinct_payments(payments).where(F.col("user_id").isNotNull()) \
-        .select("transaction_id", "user_id", "transaction_time", F.col("amount").cast("double").alias("_amt"))
-    out = trailing_stats(p, ["user_id"], "transaction_time", "_amt", horizons, chunk)
+        .select("transaction_id", "user_id", "transaction_time", "amount")
+    out = trailing_stats(p, "transaction_id", ["user_id"], "transaction_time", "amount", horizons, chunk=chunk)
     feats = [f"{k}_{n}" for n in horizons for k in ("cnt", "mean", "std")]
     return out.select("transaction_id", "user_id", "transaction_time", *feats)
 

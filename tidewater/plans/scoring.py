@@ -1,70 +1,56 @@
 """Model scoring of payments, and location fences.
 
-The fraud model is an MLlib logistic regression over a payment's rolling
-features. The tables hold no confirmed-fraud outcome, so the bundled runner
-trains on the rule-based alerts as labels; a team with real outcomes passes
-its own labels to ``train_fraud_model``.
+The fraud model is a set of boosted trees that learns from the confirmed outcomes of payments. Its features are what
+was known at a payment's own moment, so a new payment can be scored with the same ones.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans import fraud
+from tidewater.plans import fraud, payment_features
 from tidewater.session import shared_folder
 from tidewater.sources.tables import read_table
 
-FEATURES = ["amount_d", "cnt_1h", "mean_1h", "std_1h", "cnt_24h", "mean_24h", "std_24h"]
+FEATURES = ["amount", "cnt_1h", "mean_1h", "std_1h", "cnt_24h", "mean_24h", "std_24h", "seconds_since_last", "new_merchant",
+            "new_device", "user_reviewed", "user_frauds", "merchant_reviewed", "merchant_frauds"]
 
 
-def payment_features(payments: DataFrame) -> DataFrame:
-    """Rolling features plus the amount, nulls as zero (a missing deviation means one payment)."""
-    feats = fraud.rolling_transaction_features(payments)
-    amounts = fraud.distinct_payments(payments).select("transaction_id", F.col("amount").cast("double").alias("amount_d"))
-    f = feats.join(amounts, "transaction_id")
-    return f.fillna(0.0, subset=FEATURES)
+def model_features(payments: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One row per distinct payment: the model's inputs as numbers, -1 where unknown, and the confirmed outcome or null."""
+    rolling = fraud.rolling_transaction_features(payments).drop("user_id", "transaction_time")
+    amounts = fraud.distinct_payments(payments).select("transaction_id", "amount")
+    f = payment_features.payment_features(payments, outcomes).join(amounts, "transaction_id").join(rolling, "transaction_id", "left")
+    return f.select("transaction_id", "user_id", "transaction_time", "confirmed_fraud",
+                    *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in FEATURES])
 
 
-def held_out(df: DataFrame, fraction: float = 0.2) -> F.Column:
-    """Deterministic train/test split by a hash of the transaction id."""
-    return F.pmod(F.xxhash64("transaction_id"), F.lit(1000)) < int(fraction * 1000)
-
-
-def train_fraud_model(features: DataFrame, labels: DataFrame) -> PipelineModel:
-    """Fit scaler and logistic regression; ``labels`` has (transaction_id, label 0/1)."""
-    data = features.join(labels, "transaction_id", "left").fillna(0, subset=["label"])
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
-                            StandardScaler(inputCol="raw", outputCol="features"),
-                            LogisticRegression(labelCol="label", featuresCol="features", maxIter=20,
-                                               regParam=0.01)])
-    return pipe.fit(data.where(~held_out(data)))
+def train_fraud_model(features: DataFrame, trees: int = 20, depth: int = 4) -> PipelineModel:
+    """Learns from the rows with an outcome. To judge a model, train it on earlier payments and score later ones."""
+    known = features.where(F.col("confirmed_fraud").isNotNull()).withColumn("label", F.col("confirmed_fraud").cast("double"))
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                            GBTClassifier(maxIter=trees, maxDepth=depth, seed=1)]).fit(known)
 
 
 def score_transactions(features: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
     """Fraud probability per payment."""
-    s = model.transform(features)
     p = vector_to_array("probability")[1]
-    return s.select("transaction_id", "user_id", "transaction_time", p.alias("fraud_score"),
-                    (p >= threshold).alias("flagged"))
-
-
-def rule_labels(payments: DataFrame, accounts: DataFrame) -> DataFrame:
-    return fraud.fraud_alerts(payments, accounts).select("transaction_id", F.lit(1).alias("label"))
+    return model.transform(features).select("transaction_id", "user_id", "transaction_time", p.alias("fraud_score"),
+                                            (p >= threshold).alias("flagged"))
 
 
 def run_score_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    pay = read_table(spark, tables, "payment_transactions")
     # Training and scoring both read the features: write them once to the
     # shared checkpoint folder instead of recomputing the rolling windows.
     shared_folder(spark)
-    feats = payment_features(pay).checkpoint()
-    model = train_fraud_model(feats, rule_labels(pay, read_table(spark, tables, "customer_accounts")))
-    return score_transactions(feats, model)
+    feats = model_features(read_table(spark, tables, "payment_transactions"),
+                           read_table(spark, tables, "payment_outcomes")).checkpoint()
+    return score_transactions(feats, train_fraud_model(feats))
 
 
 def geofence_check(payments: DataFrame, accounts: DataFrame, readings: DataFrame) -> DataFrame:
