@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_pandas
-from tidewater.plans import apps, avro_topics, chat, clickstream, customers, fraud, inventory, iot, orders, profiles, sales, services
+from tidewater.plans import apps, avro_topics, chat, clickstream, customers, fraud, inventory, iot, orders, payment_features, profiles, sales, services
 from tidewater.sources.connectors import decode_json
 from tidewater.sources.tables import EVENT_TIME, read_table
 from tidewater.streaming import jobs
@@ -28,6 +28,8 @@ JOBS = [
     (jobs.customer_360, customers.run_customer_360, ["last_updated"], 90_000),
     (jobs.anomalous_users, clickstream.run_anomalous_users, [], 3),
     (jobs.profile_changelog, profiles.run_profile_changelog_table, [], 90_000),
+    (jobs.region_counts, profiles.run_profiles_per_region, [], 90_000), (jobs.device_outages, iot.run_device_outages, [], 3),
+    (jobs.payment_feature_store, payment_features.run_payment_features, [], 3),
     (jobs.orders_materialized, orders.run_orders_materialized, [], 90_000),
     (jobs.order_fulfilment, orders.run_order_fulfilment, [], 90_000),
     (jobs.avro_upgrade, avro_topics.run_renewed_records, [], 90_000), (jobs.rule_replies, chat.run_rule_reply, [], 90_000),

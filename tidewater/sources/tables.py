@@ -79,6 +79,7 @@ EVENT_TIME = {
     "topic_records": "timestamp",
     "avro_records": "timestamp",
     "position_reports": "reported_at",
+    "payment_outcomes": "decided_at",
 }
 
 

@@ -2,7 +2,7 @@
 
 ``keyed_process`` runs any function that folds a key's new rows into its state and says when to be called again.
 ``late_orders`` uses it: an order that waits too long for its payment or shipment gives an alert when its time is
-up, also if nothing more is heard of it.
+up, also if nothing more is heard of it. ``silent_devices`` does the same for devices that stop sending.
 """
 
 from __future__ import annotations
@@ -93,3 +93,42 @@ def late_orders(orders: DataFrame, pay_within: str = "5 minutes", ship_within: s
     state = ", ".join([f"{s} long" for s in STEPS] + [f"sent_{s} boolean" for s in limits])
     found = keyed_process(steps, ["order_id"], deadlines(limits, micros(keep)), "order_id string, late string, created_us long", state)
     return found.select("order_id", "late", F.timestamp_micros("created_us").alias("created_at"))
+
+
+def silences(limit: int) -> Processor:
+    """A row when a device has been silent for more than ``limit`` microseconds, and another when it is back.
+
+    Readings wait in the state until the watermark has passed them, so their order of arrival doesn't matter.
+    """
+    def process(key, rows, state, watermark_ms):
+        if key[0] is None:
+            return [], None, None
+        last, told, waiting = (state["last"], state["told"], state["waiting"]) if state else (None, False, [])
+        now, out = watermark_ms * 1000, []
+        times = sorted({*waiting, *(() if rows is None else rows["at_us"].tolist())})
+        for t in times:
+            if t > now:
+                break
+            if last is not None and t - last > limit:
+                out.append({"device_id": key[0], "silent_us": last, "back_us": t})
+            if last is None or t > last:
+                last, told = t, False
+        waiting = [t for t in times if t > now]
+        if last is not None and not told and now - last > limit:
+            told = True
+            out.append({"device_id": key[0], "silent_us": last, "back_us": None})
+        wake = waiting[:1] + ([last + limit] if last is not None and not told else [])
+        return out, {"last": last, "told": told, "waiting": waiting}, min(wake) // 1000 + 1 if wake else None
+
+    return process
+
+
+def silent_devices(readings: DataFrame, limit: str) -> DataFrame:
+    """``device_id``, ``silent_from`` and ``back_at``: a row without the last when an outage is found, one with it at its end.
+
+    ``readings`` needs a watermark on reading_timestamp.
+    """
+    seen = readings.select("device_id", "reading_timestamp", F.unix_micros("reading_timestamp").alias("at_us"))
+    found = keyed_process(seen, ["device_id"], silences(micros(limit)), "device_id string, silent_us long, back_us long",
+                          "last long, told boolean, waiting array<long>")
+    return found.select("device_id", F.timestamp_micros("silent_us").alias("silent_from"), F.timestamp_micros("back_us").alias("back_at"))

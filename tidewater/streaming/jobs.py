@@ -23,15 +23,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tidewater.functions.time import epoch_us, micros, window_start_us
 from tidewater.operators.ranking import keep_last
 from tidewater.operators.sessions import null_safe_join
-from tidewater.plans import (apps, chat, clickstream, customers, fraud, inventory, iot, orders, profiles, sales,
+from tidewater.plans import (apps, chat, clickstream, customers, fraud, inventory, iot, orders, payment_features, profiles, sales,
                              services, tickets)
 from tidewater.session import shared_folder
 from tidewater.sources.avro import read_registry, renew_records
 from tidewater.sources.connectors import decode_json, read_topic
 from tidewater.sources.tables import EVENT_TIME, SCHEMAS, path_status, read_table
-from tidewater.streaming.deadlines import late_orders
+from tidewater.streaming.deadlines import late_orders, silent_devices
 from tidewater.streaming.runner import (JSON_OPTIONS, KeyedUpsertJob, StagedJob, band, json_records,
-                                        read_json_records, read_snapshot, replay, run_until_idle, upsert_snapshot)
+                                        read_json_records, read_snapshot, replay, run_until_idle, snapshot_changes, upsert_snapshot)
 
 SENTINEL_TIME = "2100-01-01 00:00:00+00:00"
 
@@ -160,6 +160,29 @@ def run_fraud_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     return replayed(spark, tables, fraud_alerts)
 
 
+# ---- payment features: a table that outcomes are filled into ---------------
+
+def payment_feature_store(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    """Features of every payment, upserted by transaction_id, and again once its outcome is decided."""
+    table = f"{folder}/table"
+    sources = {"payment_transactions": "transaction_time", "payment_outcomes": "decided_at"}
+    paid, decided = (inputs.stream(name).withColumns({"_src": F.lit(name), "_ts": F.col(ts)}) for name, ts in sources.items())
+
+    def finalize(job: StagedJob, lo, hi):
+        rows = job.history(None, hi)
+        payments, outcomes = (rows.where(F.col("_src") == name).select(*SCHEMAS[name].fieldNames()) for name in sources)
+        news = rows.where(band(epoch_us("_ts"), lo, hi)).select("transaction_id").distinct()
+        return payment_features.payment_features(payments, outcomes).join(news, "transaction_id", "left_semi")
+
+    write = lambda df, path, batch_id: upsert_snapshot(spark, table, df, ["transaction_id"], batch_id)
+    job = StagedJob(spark, folder, "_ts", "5 seconds", finalize, writer=write, source="_src", sources=list(sources))
+    return staged(job, paid.unionByName(decided, allowMissingColumns=True), lambda: read_snapshot(spark, table))
+
+
+def run_payment_feature_store_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, payment_feature_store)
+
+
 # ---- order ETL (upsert clean orders, publish issues) ----------------------
 
 def order_etl_batch(spark: SparkSession, customers: DataFrame, products: DataFrame, folder: str):
@@ -386,6 +409,23 @@ def run_reorder_alert_job(spark: SparkSession, tables: str) -> DataFrame:
     return replayed(spark, tables, reorder_alerts)
 
 
+def device_outages(spark: SparkSession, inputs: Inputs, folder: str, as_of: str = iot.OUTAGES_AS_OF,
+                   limit: str = iot.SILENT_AFTER, delay: str = "5 seconds") -> Job:
+    """One alert when a device has been silent for too long, whether or not it sends again, and a record when it is back."""
+    found = silent_devices(inputs.stream("sensor_readings").withWatermark("reading_timestamp", delay), limit)
+
+    def outages() -> DataFrame:
+        told = read_json_records(spark, f"{folder}/alerts", "device_id string, silent_from timestamp, back_at timestamp")
+        known = F.col("back_at").isNotNull() | (epoch_us("silent_from") + micros(limit) < epoch_us(F.lit(as_of).cast("timestamp")))
+        return told.groupBy("device_id", "silent_from").agg(F.max("back_at").alias("back_at")).where(known)
+
+    return Job(writing(json_records(found, "device_id"), folder, f"{folder}/alerts", fmt="json"), outages, waits=True)
+
+
+def run_device_outage_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, device_outages)
+
+
 def equipment_health(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     devices, thresholds = inputs.table("devices"), inputs.table("sensor_thresholds")
 
@@ -479,6 +519,25 @@ def run_profile_changelog_job(spark: SparkSession, tables: str) -> DataFrame:
     return replayed(spark, tables, profile_changelog)
 
 
+def region_counts(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
+    """Profiles per region, corrected by the old and the new region of every profile that a batch changes."""
+    users, counts, total = f"{folder}/users", f"{folder}/table", F.sum("profile_count").alias("profile_count")
+    merge = _merge_latest(spark, users, ["user_id"], [F.col("timestamp"), F.col("offset"), F.col("partition")])
+
+    def body(batch: DataFrame, batch_id: int) -> None:
+        merge(batch, batch_id)
+        moved = snapshot_changes(spark, users, batch_id).where(~F.col("deleted")).withColumnRenamed("change", "profile_count")
+        upsert_snapshot(spark, counts, moved.groupBy("region").agg(total).where("profile_count != 0"), ["region"], batch_id,
+                        lambda rows: rows.groupBy("region").agg(total))
+
+    return Job(writing(profiles.profile_versions(inputs.stream("topic_records")), folder, body),
+               lambda: read_snapshot(spark, counts).where("profile_count > 0"))
+
+
+def run_region_counts_job(spark: SparkSession, tables: str) -> DataFrame:
+    return replayed(spark, tables, region_counts)
+
+
 def orders_materialized(spark: SparkSession, inputs: Inputs, folder: str) -> Job:
     """Current order states kept by upserts keyed by order_id (look up with orders.lookup_orders)."""
     rows = inputs.stream("order_events").select("order_id", "customer_id", F.col("order_status").alias("state"),

@@ -232,6 +232,18 @@ def read_snapshot(spark: SparkSession, folder: str, below: int | None = None) ->
     return found.rows(spark)
 
 
+def snapshot_changes(spark: SparkSession, folder: str, version: int) -> DataFrame:
+    """What a version changed in a keyed table: its rows with ``change`` 1 and those before it with -1.
+
+    Only the buckets that the version wrote are read. Rows that it left as they were come with both signs, so
+    sums over ``change`` correct totals by the old and the new values.
+    """
+    old, new = find_snapshot(spark, folder, version), find_snapshot(spark, folder, version + 1)
+    written = [b for b, path in new.paths.items() if old is None or old.paths.get(b) != path]
+    rows = new.rows(spark, written).withColumn("change", F.lit(1).cast("long"))
+    return rows if old is None else rows.unionByName(old.rows(spark, written).withColumn("change", F.lit(-1).cast("long")))
+
+
 class KeyedUpsertJob(StagedJob):
     """A streaming job that keeps a keyed table current.
 
