@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.statistics import deviation_of_sums
 from tidewater.functions.time import epoch_us, micros
 from tidewater.operators.chunks import totals_before
 
@@ -37,8 +38,6 @@ def trailing_stats(df: DataFrame, row_id: str, keys: Sequence[str], ts: str, val
     out = []
     for m, name in enumerate(horizons, 1):
         rows_in, n, s, q = (F.col(f"_0.{c}") - F.col(f"_{m}.{c}") for c in sums)
-        n19, s38 = n.cast("decimal(19,0)"), s.cast("decimal(38,0)")
-        variance = (n19 * q - s38 * s38).cast("double") / F.when(n > 1, n.cast("double") * (n - 1))
         out += [rows_in.alias(f"cnt_{name}"), (s.cast("double") / F.nullif(n, F.lit(0)) / 10 ** scale).alias(f"mean_{name}"),
-                (F.sqrt(variance) / 10 ** scale).alias(f"std_{name}")]
+                (deviation_of_sums(n, s, q) / 10 ** scale).alias(f"std_{name}")]
     return df.join(found.select(row_id, *out), row_id)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import utc_day, whole_units_between
+from tidewater.functions.time import utc_day, whole_units_between, window_start_us
 from tidewater.operators.sequence import consecutive_pairs
 from tidewater.operators.ranking import dedupe, top_n
 from tidewater.operators.sessions import assign_sessions
-from tidewater.operators.windows import hop, tumble
+from tidewater.operators.windows import hop, merge_slots, slot_newcomers, slots_in, tumble
 from tidewater.sources.tables import read_table
 
 AS_OF = "2026-02-01 00:00:00+00:00"  # reporting instant of the bundled runners
@@ -133,11 +133,14 @@ def abandonment_alerts(carts: DataFrame, low: int = 11, high: int = 60) -> DataF
 def popular_browsed_products(clicks: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
     """Per product page and sliding window: viewing sessions and users, cart adds and their rate."""
     p = clicks.where((F.col("page_type") == "PRODUCT") & F.col("product_id").isNotNull())
-    out = hop(p, "event_timestamp", size, slide, ["product_id"], [
-        F.count_distinct("session_id").alias("view_count"),
-        F.count_distinct("user_id").alias("unique_viewers"),
+    counts = p.groupBy("product_id", window_start_us("event_timestamp", slide).alias("_slot")).agg(
         F.count_if(F.col("event_type") == "ADD_TO_CART").alias("add_to_cart_count"),
-        F.count("*").alias("_rows")])
+        F.count("*").alias("_rows")).withColumn("_reach", F.lit(slots_in(size, slide)))
+    for value, name in (("session_id", "view_count"), ("user_id", "unique_viewers")):
+        counts = counts.unionByName(slot_newcomers(p, "event_timestamp", size, slide, ["product_id"], value, name),
+                                    allowMissingColumns=True)
+    out = merge_slots(counts, size, slide, ["product_id"], [
+        F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("view_count", "unique_viewers", "add_to_cart_count", "_rows")])
     return out.select("product_id", "window_start", "window_end", "view_count", "unique_viewers",
                       "add_to_cart_count", (F.col("add_to_cart_count") / F.col("_rows")).alias("cart_add_rate"))
 

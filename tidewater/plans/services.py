@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.statistics import deviation_of_sums
 from tidewater.functions.time import epoch_seconds, tumble_start
 from tidewater.operators.sessions import assign_sessions, null_safe_join
-from tidewater.operators.windows import assign_windows, hop, tumble
+from tidewater.operators.windows import assign_windows, hop_mergeable, tumble
 from tidewater.sources.tables import read_table
 
 KEYS = ["service_name", "endpoint"]
@@ -36,14 +37,18 @@ def current_metrics(metrics: DataFrame, size: str = "1 minute") -> DataFrame:
 
 def baseline_metrics(metrics: DataFrame, size: str = BASELINE_SIZE, slide: str = BASELINE_SLIDE) -> DataFrame:
     """Traffic, latency mean, deviation, p95, p99 and error rate per sliding window."""
-    lat = F.col("response_time_ms").cast("double")
-    out = hop(metrics, "timestamp", size, slide, KEYS, [
-        F.count("*").alias("request_count"),
-        F.avg(lat).alias("avg_response_time"),
-        F.stddev_samp(lat).alias("stddev_response_time"),
-        F.percentile(lat, 0.95).alias("p95_response_time"),
-        F.percentile(lat, 0.99).alias("p99_response_time"),
-        F.count_if(_is_error()).alias("error_count")])
+    # Latencies are whole milliseconds: slots count the requests of each, which is all that percentiles need.
+    ms, requests = F.col("response_time_ms"), F.col("_requests")
+    n, total = F.sum(F.when(ms.isNotNull(), requests)), F.sum(ms * requests)
+    squares = F.sum(ms.cast("decimal(10,0)") * ms.cast("decimal(10,0)") * requests.cast("decimal(12,0)"))
+    out = hop_mergeable(metrics, "timestamp", size, slide, KEYS, apart=["response_time_ms"], partial=[
+        F.count("*").alias("_requests"), F.count_if(_is_error()).alias("_errors")], final=[
+        F.sum(requests).alias("request_count"),
+        (total / n).alias("avg_response_time"),
+        deviation_of_sums(n, total, squares).alias("stddev_response_time"),
+        F.percentile(ms.cast("double"), 0.95, requests).alias("p95_response_time"),
+        F.percentile(ms.cast("double"), 0.99, requests).alias("p99_response_time"),
+        F.sum("_errors").alias("error_count")])
     return out.select(*KEYS, "window_start", "window_end", "request_count", "avg_response_time",
                       "stddev_response_time", "p95_response_time", "p99_response_time", "error_count",
                       (F.col("error_count") / F.col("request_count")).alias("error_rate"))
