@@ -61,3 +61,19 @@ def test_a_users_own_processor_forgets_expired_keys(spark, tmp_path):
     assert feed(("b", 12)) == [("a", 2)]
     # The count of a starts anew, as its state was forgotten.
     assert feed(("a", 13), ("c", 60)) == [("a", 1), ("a", 2), ("b", 2)]
+
+
+def test_a_silent_device_gives_one_alert_before_it_is_back(spark, tmp_path):
+    tables, state = str(tmp_path / "t"), str(tmp_path / "s")
+
+    def feed(*readings):
+        rows = [(device, "T", None, "C", None, "a", NOON + dt.timedelta(minutes=m)) for device, m in readings]
+        spark.createDataFrame(rows, SCHEMAS["sensor_readings"]).coalesce(1).write.mode("append").parquet(f"{tables}/sensor_readings.parquet")
+        job = jobs.device_outages(spark, jobs.Inputs(spark, tables), state)
+        run_until_idle(job.start())
+        return sorted((r.device_id, r.silent_from.minute, r.back_at and r.back_at.minute) for r in job.result().collect())
+
+    assert feed(("d", 0), ("e", 9)) == []
+    assert feed(("e", 10), ("e", 12)) == [("d", 0, None)]
+    assert feed(("d", 15), ("e", 20), ("e", 22)) == [("d", 0, 15)]
+    assert len(spark.read.json(f"{state}/alerts").collect()) == 2
