@@ -6,6 +6,8 @@ decided, so a model trained on these features sees nothing that it won't see whe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +17,31 @@ from tidewater.plans.fraud import distinct_payments
 from tidewater.sources.tables import read_table
 
 
-def _is_new(payments: DataFrame, what: str) -> DataFrame:
-    """Adds new_<what>: no earlier payment of the same user has the same ``what``_id."""
+def _is_new(chosen: DataFrame, payments: DataFrame, what: str) -> DataFrame:
+    """Adds new_<what> to the chosen payments: no earlier payment of the same user has the same ``what``_id."""
     pair = ["user_id", f"{what}_id"]
     first = payments.where(F.col(pair[0]).isNotNull() & F.col(pair[1]).isNotNull()).groupBy(*pair).agg(F.min("_at").alias("_first"))
-    return payments.join(first, pair, "left").withColumn(f"new_{what}", F.col("_first") == F.col("_at")).drop("_first")
+    return chosen.join(first, pair, "left").withColumn(f"new_{what}", F.col("_first") == F.col("_at")).drop("_first")
 
 
-def payment_features(payments: DataFrame, outcomes: DataFrame) -> DataFrame:
+def payment_features(payments: DataFrame, outcomes: DataFrame, changed: DataFrame | None = None,
+                     keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """One row per distinct payment: time since the user's last one, whether merchant and device are new to the user,
-    how many earlier payments of user and merchant had been reviewed and found to be fraud, and the payment's own outcome."""
+    how many earlier payments of user and merchant had been reviewed and found to be fraud, and the payment's own outcome.
+
+    With ``changed``, distinct transaction_ids, only their rows are made. ``keep`` may store the distinct payments with
+    their outcomes, which are read several times."""
     p = distinct_payments(payments).select("transaction_id", "user_id", "merchant_id", "device_id", "transaction_time",
                                            epoch_us("transaction_time").alias("_at"))
-    p = p.join(outcomes.select("transaction_id", "confirmed_fraud", "decided_at"), "transaction_id", "left")
+    p = keep(p.join(outcomes.select("transaction_id", "confirmed_fraud", "decided_at"), "transaction_id", "left"))
     # A review is known from its decision on, and concerns later payments only.
     reviews = p.where(F.col("confirmed_fraud").isNotNull() & F.col("decided_at").isNotNull()).select(
         "user_id", "merchant_id", F.greatest("_at", epoch_us("decided_at")).alias("_at"),
         F.lit(1).cast("long").alias("reviewed"), F.col("confirmed_fraud").cast("long").alias("frauds"))
     counted = lambda df, who: df.withColumnsRenamed({c: f"{who}_{c}" for c in ("reviewed", "frauds")})
     of_user = reviews.unionByName(p.select("user_id", "_at", F.col("_at").alias("_last")), allowMissingColumns=True)
-    out = _is_new(_is_new(p, "merchant"), "device")
+    out = p if changed is None else p.join(changed, "transaction_id", "left_semi")
+    out = _is_new(_is_new(out, p, "merchant"), p, "device")
     out = counted(totals_before(out, of_user, ["user_id"], "_at", ["reviewed", "frauds"], ["_last"]), "user")
     out = counted(totals_before(out, reviews, ["merchant_id"], "_at", ["reviewed", "frauds"]), "merchant")
     return out.select("transaction_id", "user_id", "transaction_time",
