@@ -1,5 +1,6 @@
 """Vector search against brute force, and approximate queries against their bounds."""
 
+import math
 import os
 
 import numpy as np
@@ -50,6 +51,39 @@ def test_approx_search_recall(spark):
     assert len(exact & pairs) / len(exact) >= 0.9
 
 
+def shuffled_rows(plan):
+    """Rows that all exchanges of an executed plan wrote."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_approx_search_sends_a_vector_once_per_block(spark):
+    rng = np.random.default_rng(5)
+    df = spark.createDataFrame([(i, rng.normal(size=16).tolist()) for i in range(2000)], "id long, vec array<float>")
+    hits = ivf_top_k(df, df, 3, exclude_self=True)
+    found = {(r.query_id, r.rank, r.candidate_id) for r in hits.collect()}
+    blocks = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    # Vectors to blocks, the search for copies, and three hits per query and block; cells don't count.
+    assert shuffled_rows(hits._jdf.queryExecution().executedPlan()) <= 2000 * (2 * blocks + 2 + 3 * blocks)
+    want = {(q, c) for q, _, c in brute_top_k([(r.id, r.vec) for r in df.collect()], 3)}
+    assert len(want & {(q, c) for q, _, c in found}) >= 0.9 * len(want)
+
+
+def test_approx_search_of_all_cells_is_exact(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    rows += [(i, rows[0][1]) for i in range(200, 240)]      # many copies: the smallest ids win
+    rows += [(100, None), (101, [1.0, None, 0.0, 0.0]), (102, [0.0] * 4), (103, [1.0, 2.0]), (104, [2.0, 4.0])]
+    df = spark.createDataFrame(rows, "id long, vec array<float>")
+    got = {(r.query_id, r.rank, r.candidate_id) for r in ivf_top_k(df, df, 3, exclude_self=True, nprobe=1000).collect()}
+    assert got == brute_top_k([(r.id, r.vec) for r in df.collect()], 3)
+
+
 def test_approx_percentile_rank_bounds(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = services.run_approx_latency_percentiles(spark, tables).collect()
