@@ -41,6 +41,18 @@ def test_alerts_equal_the_late_flags(spark, sf001, tmp_path):
         assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
+def test_many_orders_share_few_states(spark, tmp_path):
+    rows = [(f"order {i}", "c", "p", 1, None, "CREATED", NOON + dt.timedelta(seconds=i)) for i in range(3000)]
+    tables, state = str(tmp_path / "t"), str(tmp_path / "s")
+    spark.createDataFrame(rows, SCHEMAS["order_events"]).coalesce(1).write.parquet(f"{tables}/order_events.parquet")
+    job = jobs.late_order_alerts(spark, jobs.Inputs(spark, tables), state)
+    query = job.start()
+    run_until_idle(query)
+    # The watermark stands at 2989 s, so limits of 300 s have passed for the first 2689 orders.
+    assert {(r.order_id, r.late) for r in job.result().collect()} == {(f"order {i}", "paid") for i in range(2689)}
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 1024
+
+
 def test_a_users_own_processor_forgets_expired_keys(spark, tmp_path):
     def count(key, rows, state, watermark_ms):
         """Rows per key until ten minutes pass without any."""

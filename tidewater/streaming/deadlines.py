@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -19,7 +21,7 @@ from tidewater.functions.time import micros
 
 # (key, new rows or None when a timer fires, state or None, watermark in ms)
 #   -> (rows to emit, state to keep or None to forget the key, time in ms to be called at)
-Processor = Callable[[tuple, "pd.DataFrame | None", "dict | None", int], tuple[list[dict], "dict | None", "int | None"]]
+Processor = Callable[[tuple, "pd.DataFrame | None", "dict | None", int], tuple["list[dict] | pd.DataFrame", "dict | None", "int | None"]]
 
 
 def keyed_process(stream: DataFrame, keys: Sequence[str], processor: Processor, output: str, state: str) -> DataFrame:
@@ -41,57 +43,75 @@ def keyed_process(stream: DataFrame, keys: Sequence[str], processor: Processor,
             group.update(tuple(after[n] for n in names))
             if wake is not None:
                 group.setTimeoutTimestamp(max(wake, group.getCurrentWatermarkMs() + 1))
-        if out:
+        if len(out):
             yield pd.DataFrame(out, columns=columns)
 
     return stream.groupBy(*keys).applyInPandasWithState(step, output, state, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 STEPS = ("created", "paid", "shipped", "cancelled")
+NEVER = np.iinfo(np.int64).max  # the time of a step that is not known
+
+
+def packed(table: pd.DataFrame) -> bytes:
+    """A table as Arrow bytes."""
+    rows, sink = pa.Table.from_pandas(table, preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
 
 
 def deadlines(limits: dict[str, int], keep: int) -> Processor:
     """Alerts once per order and limit, in microseconds after creation, when a step comes late or not at all.
 
-    An order is forgotten ``keep`` after its last step, when no copies of its events are expected any more.
+    A key stands for many orders, whose state is one table: the earliest time of each step, and for each limit whether
+    an alert may still be sent. An order is forgotten ``keep`` after its last step, when no copies of its events
+    are expected any more.
     """
     def process(key, rows, state, watermark_ms):
-        state = dict.fromkeys((*STEPS, *(f"sent_{step}" for step in limits))) if state is None else state
+        now, parts = watermark_ms * 1000, []
+        if state is not None:
+            parts.append(pa.ipc.open_stream(state["orders"]).read_all().to_pandas())
         if rows is not None:
-            first = rows.groupby("step")["at_us"].min()
-            for step in STEPS:
-                state[step] = min((int(t) for t in (state[step], first.get(step)) if t is not None), default=None)
-        known = [state[s] for s in STEPS if state[s] is not None]
-        if not known or key[0] is None:
+            rows = rows[rows["order_id"].notna() & rows["step"].isin(STEPS) & rows["at_us"].notna()]
+        if rows is not None and len(rows):
+            times = rows["at_us"].astype("int64")
+            parts.append(pd.DataFrame({"order_id": rows["order_id"], **{s: times.where(rows["step"] == s, NEVER) for s in STEPS},
+                                       **{f"open_{step}": True for step in limits}}))
+        if not parts:
             return [], None, None
-        out, ahead = [], [max(known) + keep]
+        orders = pd.concat(parts).groupby("order_id", as_index=False, sort=False).min()
+        created, known = orders["created"], orders[list(STEPS)]
+        out, forget = [], known.where(known != NEVER, -NEVER).max(axis=1) + keep
+        wake = forget.copy()
         for step, limit in limits.items():
-            if state["created"] is None or state[f"sent_{step}"]:
-                continue
-            end = state["created"] + limit
-            if end >= watermark_ms * 1000:
-                ahead.append(end)
-            elif min((state[s] for s in (step, "cancelled") if state[s] is not None), default=end + 1) > end:
-                state[f"sent_{step}"] = True
-                out.append({"order_id": key[0], "late": step, "created_us": state["created"]})
-        if ahead[0] < watermark_ms * 1000:
-            return out, None, None
-        return out, state, min(ahead) // 1000 + 1
+            end = created.where(created != NEVER, 0) + limit
+            watched = orders[f"open_{step}"] & (created != NEVER)
+            late = watched & (end < now) & (orders[[step, "cancelled"]].min(axis=1) > end)
+            out.append(pd.DataFrame({"order_id": orders["order_id"], "late": step, "created_us": created})[late])
+            orders[f"open_{step}"] &= ~late
+            wake = wake.where(~watched | (end < now), np.minimum(wake, end))
+        stay = forget >= now
+        if not stay.any():
+            return pd.concat(out), None, None
+        return pd.concat(out), {"orders": packed(orders[stay])}, int(wake[stay].min()) // 1000 + 1
 
     return process
 
 
-def late_orders(orders: DataFrame, pay_within: str = "5 minutes", ship_within: str = "1 hour", keep: str = "2 days") -> DataFrame:
+def late_orders(orders: DataFrame, pay_within: str = "5 minutes", ship_within: str = "1 hour", keep: str = "2 days",
+                groups: int = 1024) -> DataFrame:
     """One row per order and missed limit: ``order_id``, ``late`` (paid or shipped) and ``created_at``.
 
-    ``orders`` needs a watermark on order_timestamp; alerts come when it passes a limit.
+    ``orders`` needs a watermark on order_timestamp; alerts come when it passes a limit. Orders share their state
+    and timers in ``groups`` by hash, so that Python is called per group and not per order. A batch writes
+    the state of the groups that it touches; a stream keeps the number it began with.
     """
     limits = {"paid": micros(pay_within), "shipped": micros(ship_within)}
     # No filter here: Spark would apply it before the watermark sees the rows.
-    steps = orders.select("order_id", F.lower("order_status").alias("step"), "order_timestamp",
-                          F.unix_micros("order_timestamp").alias("at_us"))
-    state = ", ".join([f"{s} long" for s in STEPS] + [f"sent_{s} boolean" for s in limits])
-    found = keyed_process(steps, ["order_id"], deadlines(limits, micros(keep)), "order_id string, late string, created_us long", state)
+    steps = orders.select(F.pmod(F.xxhash64("order_id"), F.lit(groups)).alias("group"), "order_id",
+                          F.lower("order_status").alias("step"), "order_timestamp", F.unix_micros("order_timestamp").alias("at_us"))
+    found = keyed_process(steps, ["group"], deadlines(limits, micros(keep)), "order_id string, late string, created_us long", "orders binary")
     return found.select("order_id", "late", F.timestamp_micros("created_us").alias("created_at"))
 
 
