@@ -6,6 +6,8 @@ import re
 from collections import Counter
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+
 from tidewater.llm import ranked_search, source_divergence
 
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -65,6 +67,18 @@ def test_source_audit_equals_plain_counts(spark, monkeypatch):
     assert source_divergence.audit_sources(df.limit(0)).collect() == []
 
 
+def test_terms_live_by_their_longest_counted_prefix():
+    levels = []
+    for living in ([b"short", b"beginn"], [b"beginningabc"]):
+        bitmap = np.zeros(source_divergence.BITS, bool)
+        bitmap[source_divergence.bits_of("en", living)] = True
+        levels.append(np.packbits(bitmap, bitorder="little").tobytes())
+    terms = [b"short", b"beginn", b"beginningabc", b"beginningabcdef", b"beginningabd", b"beginni", b"other"]
+    assert source_divergence.living("en", terms, levels).tolist() == [True] * 4 + [False] * 3
+    assert source_divergence.living("en", terms, levels[:1]).tolist() == [True] * 6 + [False]
+    assert not source_divergence.living("fr", terms, levels).any()
+
+
 def plain_search(docs, items, k):
     term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     split = lambda text: [t.translate(LOWER) for t in term.findall(text or "")]

@@ -11,12 +11,14 @@ chi-squared distance of two shares, rounded down, so equal inputs give equal res
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections import Counter, defaultdict
+from collections.abc import Iterable
+from itertools import compress, repeat
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -35,17 +37,19 @@ BITS = 1 << 25
 HELD, CELLS = 400_000, 2_000_000
 
 
-def bit_of(lang: str, prefix: bytes) -> int:
-    return xxhash.xxh3_64_intdigest(prefix + b"\0" + lang.encode()) % BITS
+def bits_of(lang: str, prefixes: Iterable[bytes]) -> np.ndarray:
+    """Places of a language's prefixes in the bitmap of their level."""
+    return np.fromiter(map(crc32, prefixes, repeat(crc32(lang.encode()))), np.int64) % BITS
 
 
-def lives(lang: str, term: bytes, levels: list[bytes]) -> bool:
-    """Whether enough documents hold the longest counted prefix of a term."""
+def living(lang: str, terms: list[bytes], levels: list[bytes]) -> np.ndarray:
+    """For each term, whether enough documents hold its longest counted prefix."""
     if not levels:
-        return True
-    level = min(bisect_left(WIDTHS, len(term)), len(levels) - 1)
-    bit = bit_of(lang, term[:WIDTHS[level]])
-    return bool(levels[level][bit >> 3] >> (bit & 7) & 1)
+        return np.ones(len(terms), bool)
+    # A term that ends before the last width is its own prefix at the level of its length.
+    bits = bits_of(lang, map(itemgetter(slice(WIDTHS[len(levels) - 1])), terms))
+    level = np.searchsorted(WIDTHS[:len(levels) - 1], np.fromiter(map(len, terms), np.int64))
+    return (np.choose(level, [np.frombuffer(bitmap, np.uint8)[bits >> 3] for bitmap in levels]) >> (bits & 7) & 1).astype(bool)
 
 
 def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
@@ -57,19 +61,17 @@ def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(levels)
     width = None if whole else WIDTHS[len(levels)]
     shorter = WIDTHS[len(levels) - 1] if levels else 0
+    beginning = itemgetter(slice(width))
 
     def counted(tally):
-        alive: dict[str, dict] = defaultdict(dict)
         for (lang, source), (uses, found) in tally.items():
-            seen = alive[lang]
-            for term in found.keys() - seen.keys():
-                seen[term] = lives(lang, term, known.value)
-            terms = [term for term in found if seen[term]]
+            terms = list(found) if whole else [term for term in found if len(term) > shorter]
+            terms = list(compress(terms, living(lang, terms, known.value)))
             same = lambda value, n=len(terms): pa.repeat(pa.scalar(value), n)
-            bits = same(0) if whole else pa.array([bit_of(lang, term) for term in terms], pa.int64())
+            numbers = lambda counts, terms=terms: pa.array(np.fromiter(map(counts.__getitem__, terms), np.int64, len(terms)))
             yield pa.RecordBatch.from_arrays(
-                [same(lang), same(source), pa.array(terms, pa.binary()), pa.array([uses[t] for t in terms], pa.int64()),
-                 pa.array([found[t] for t in terms], pa.int64()), bits], ["lang", "source", "term", "n", "docs", "bit"])
+                [same(lang), same(source), pa.array(terms, pa.binary()), numbers(uses) if whole else same(0), numbers(found),
+                 same(0) if whole else pa.array(bits_of(lang, terms))], ["lang", "source", "term", "n", "docs", "bit"])
 
     def run(batches):
         tally = defaultdict(lambda: (Counter(), Counter()))
@@ -84,7 +86,7 @@ def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
                         uses.update(terms)
                         found.update(set(terms))
                     else:
-                        found.update({t[:width] for t in set(terms) if len(t) > shorter})
+                        found.update(set(map(beginning, set(terms))))
                 if sum(len(found) for _, found in tally.values()) > HELD:
                     yield from counted(tally)
                     tally.clear()
