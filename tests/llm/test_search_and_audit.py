@@ -79,6 +79,20 @@ def test_terms_live_by_their_longest_counted_prefix():
     assert not source_divergence.living("fr", terms, levels).any()
 
 
+def test_a_task_adds_up_terms_across_pieces_of_text(spark, monkeypatch):
+    monkeypatch.setattr(source_divergence, "PIECE", 16)
+    docs = [("en", "a", " The of, the\n"), ("en", "a", ""), ("en", "a", "éta" * 20 + " THE"), ("en", "b", "the"), ("fr", "a", "beginnings"),
+            ("fr", "b", "beginner 1 of beginnings"), ("en", "b", "...")]
+    df = spark.createDataFrame(docs, "lang string, source string, text string").coalesce(1)
+    counts = lambda whole: sorted((r.lang, r.source, bytes(r.term).decode(), r.n, r.docs)
+                                  for r in source_divergence.count_terms(df, [], whole).collect())
+    assert counts(True) == [("en", "a", "of", 1, 1), ("en", "a", "the", 3, 2), ("en", "a", "éta" * 20, 1, 1), ("en", "b", "the", 1, 1),
+                            ("fr", "a", "beginnings", 1, 1), ("fr", "b", "beginner", 1, 1), ("fr", "b", "beginnings", 1, 1),
+                            ("fr", "b", "of", 1, 1)]
+    assert [(lang, term, docs) for lang, _, term, _, docs in counts(False)] == [
+        ("en", "of", 1), ("en", "the", 3), ("en", "étaé", 1), ("fr", "beginn", 2), ("fr", "of", 1)]
+
+
 def plain_search(docs, items, k):
     term = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
     split = lambda text: [t.translate(LOWER) for t in term.findall(text or "")]

@@ -11,14 +11,14 @@ chi-squared distance of two shares, rounded down, so equal inputs give equal res
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import compress, repeat
+from itertools import pairwise, repeat
 from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
@@ -33,8 +33,9 @@ WIDTHS = (6, 12)
 # Size of the bitmap that tells tasks which prefixes of a level live on. A prefix that shares a bit
 # with a living one is counted on for nothing; the exact counts at the end decide.
 BITS = 1 << 25
-# Terms held in a task before their counts are passed on, and cells of a block of terms by sources.
-HELD, CELLS = 400_000, 2_000_000
+# Bytes of text split into terms at once, rows of documents by terms held in a task before their counts
+# are passed on, and cells of a block of terms by sources.
+PIECE, HELD, CELLS = 1 << 20, 1_500_000, 2_000_000
 
 
 def bits_of(lang: str, prefixes: Iterable[bytes]) -> np.ndarray:
@@ -59,41 +60,56 @@ def count_terms(docs: DataFrame, levels: list[bytes], whole: bool) -> DataFrame:
     ``lang``, ``source``, ``term``, ``n`` and ``docs`` are partial counts; prefixes are counted by language alone.
     """
     known = docs.sparkSession.sparkContext.broadcast(levels)
-    width = None if whole else WIDTHS[len(levels)]
-    shorter = WIDTHS[len(levels) - 1] if levels else 0
-    beginning = itemgetter(slice(width))
-
-    def counted(tally):
-        for (lang, source), (uses, found) in tally.items():
-            terms = list(found) if whole else [term for term in found if len(term) > shorter]
-            terms = list(compress(terms, living(lang, terms, known.value)))
-            same = lambda value, n=len(terms): pa.repeat(pa.scalar(value), n)
-            numbers = lambda counts, terms=terms: pa.array(np.fromiter(map(counts.__getitem__, terms), np.int64, len(terms)))
-            yield pa.RecordBatch.from_arrays(
-                [same(lang), same(source), pa.array(terms, pa.binary()), numbers(uses) if whole else same(0), numbers(found),
-                 same(0) if whole else pa.array(bits_of(lang, terms))], ["lang", "source", "term", "n", "docs", "bit"])
+    shorter = WIDTHS[len(levels) - 1] if levels and not whole else 0
+    groups = ["lang", "source"] if whole else ["lang"]
+
+    def found(batch):
+        """Each document's terms with their uses, in one table per piece of the texts."""
+        keys = {name: batch.column(i).dictionary_encode() for i, name in enumerate(groups)}
+        pieces = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(), dtype=np.int64) // PIECE
+        for start, end in pairwise([*np.flatnonzero(np.diff(pieces, prepend=-1)), len(pieces)]):
+            texts = batch.column(2).slice(start, end - start).cast(pa.large_binary()).to_pylist()
+            letters = pa.array([text.translate(LETTER_BYTES) for text in texts], pa.large_binary())
+            split = pc.ascii_split_whitespace(letters.view(pa.large_string()))
+            terms = split.flatten().cast(pa.binary())
+            terms = (terms if whole else pc.binary_slice(terms, 0, WIDTHS[len(levels)])).dictionary_encode()
+            size = max(1, len(terms.dictionary))
+            pairs, n = np.unique(pc.list_parent_indices(split).to_numpy() * size + terms.indices.to_numpy(), return_counts=True)
+            doc, code = np.divmod(pairs, size)
+            yield pa.table({name: key.take(pa.array(doc + start)) for name, key in keys.items()}
+                           | {"term": pa.DictionaryArray.from_arrays(code.astype(np.int32), terms.dictionary), "n": n.astype(np.int32)})
+
+    def counted(tables):
+        """Counts per group and term, without the terms that too few documents hold."""
+        table = pa.concat_tables(tables).unify_dictionaries().combine_chunks()
+        table = table.group_by([*groups, "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+        lang, term = (table[name].combine_chunks() for name in ("lang", "term"))
+        terms, codes = term.dictionary, term.indices.to_numpy()
+        long = pc.binary_length(terms).to_numpy() > shorter  # splitting leaves empty terms at blank ends
+        for i, name in enumerate(lang.dictionary.to_pylist()):
+            rows = np.flatnonzero((lang.indices.to_numpy() == i) & long[codes])
+            own = np.unique(codes[rows])
+            lives = np.zeros(len(terms), bool)
+            lives[own] = living(name, terms.take(pa.array(own)).to_numpy(zero_copy_only=False).tolist(), known.value)
+            part = table.take(rows[lives[codes[rows]]])
+            same = lambda value, n=len(part): pa.repeat(pa.scalar(value), n)
+            yield from pa.table({
+                "lang": same(name), "source": part["source"].cast(pa.string()) if whole else same(""),
+                "term": part["term"].cast(pa.binary()), "n": part["n_sum"], "docs": part["n_count"]}).combine_chunks().to_batches(50_000)
 
     def run(batches):
-        tally = defaultdict(lambda: (Counter(), Counter()))
+        held = []
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                langs, sources = (part.column(i).to_pylist() for i in (0, 1))
-                for lang, source, text in zip(langs, sources, part.column(2).cast(pa.large_binary()).to_pylist(), strict=True):
-                    terms = text.translate(LETTER_BYTES).split()
-                    uses, found = tally[lang, source if whole else ""]
-                    if whole:
-                        uses.update(terms)
-                        found.update(set(terms))
-                    else:
-                        found.update(set(map(beginning, set(terms))))
-                if sum(len(found) for _, found in tally.values()) > HELD:
-                    yield from counted(tally)
-                    tally.clear()
-        yield from counted(tally)
+            for table in found(batch):
+                held.append(table)
+                if sum(map(len, held)) > HELD:
+                    yield from counted(held)
+                    held.clear()
+        if held:
+            yield from counted(held)
 
     return docs.select("lang", "source", "text").mapInArrow(
-        run, "lang string, source string, term binary, n bigint, docs bigint, bit bigint")
+        run, "lang string, source string, term binary, n bigint, docs bigint")
 
 
 def living_prefixes(docs: DataFrame, least: int) -> list[bytes]:
@@ -101,7 +117,8 @@ def living_prefixes(docs: DataFrame, least: int) -> list[bytes]:
     levels: list[bytes] = []
     for _ in WIDTHS:
         kept = (count_terms(docs, levels, whole=False).groupBy("lang", "term")
-                .agg(F.sum("docs").alias("docs"), F.first("bit").alias("bit")).filter(F.col("docs") >= least))
+                .agg(F.sum("docs").alias("docs")).filter(F.col("docs") >= least)
+                .withColumn("bit", F.crc32(F.concat(F.col("lang").cast("binary"), "term")) % BITS))  # as bits_of has it
         words = (kept.groupBy(F.expr("bit div 64").alias("word"))
                  .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("bits")).toArrow())
         bitmap = np.zeros(BITS // 64, np.int64)  # of fixed size, however many prefixes live
@@ -160,7 +177,7 @@ def audit_sources(docs: DataFrame, least: int = 3, top: int = 200, text_col: str
     # Tasks have added up their own counts, so one shuffle brings a term's few remaining rows together.
     counts = (count_terms(docs, living_prefixes(docs, least), whole=True).repartition("lang", "term")
               .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    term = W.partitionBy("lang", "term")
+    term = W.partitionBy("term", "lang")  # sorting compares terms first, which seldom tie
     kept = stored(counts.withColumns({"docs": F.sum("docs").over(term), "lang_n": F.sum("n").over(term),
                                       "first": F.min("source").over(term) == F.col("source")})
                   .filter(F.col("docs") >= least).drop("docs"), "kept_terms")
